@@ -97,3 +97,24 @@ def running_total(
     else:
         value = F.greatest(F.col("_kst_local"), F.col("_kst_off"))
     return joined.withColumn(out, value).drop("_kst_local", "_kst_off", _B)
+
+
+def next_in_order(df: DataFrame, column: str, out: str, n_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the next greater-or-equal row's ``column`` in a global order
+    (NULL for the last row), without an unpartitioned window over the data.
+
+    Rows are ordered inside quantile buckets; the last row of a bucket takes
+    the first value of the following non-empty bucket from a table with one
+    row per bucket.
+    """
+    bucket = quantile_buckets(df, column, (), n_buckets)
+    b = df.withColumn(_B, bucket)
+    local = b.withColumn(out, F.lead(column).over(Window.partitionBy(_B).orderBy(column)))
+    firsts = b.groupBy(_B).agg(F.min(column).alias("_kst_first"))
+    after = Window.orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    following = firsts.select(_B, F.min("_kst_first").over(after).alias("_kst_next"))
+    return (
+        local.join(F.broadcast(following), _B)
+        .withColumn(out, F.coalesce(F.col(out), F.col("_kst_next")))
+        .drop(_B, "_kst_next")
+    )
