@@ -75,17 +75,19 @@ def prepare_passengers(
     age_mean: DataFrame | None = None,
     embarked_fill: str = "S",
     fare_fill: float = 0.0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The feature table: 12 passenger columns then Title, FamilySize, IsAlone.
 
     ``age_mean`` (one row, one column) overrides the table's own Age mean,
-    e.g. to prepare new rows with the training table's mean.
+    e.g. to prepare new rows with the training table's mean.  Columns named
+    in ``keep`` (such as a batch id) are carried in front, unchanged.
     """
-    base = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PASSENGER_FIELDS])
+    base = raw.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.PASSENGER_FIELDS])
     out = impute_mean(base, "Age", age_mean)
     out = fill_category(out, "Embarked", embarked_fill)
     out = fill_numeric(out, "Fare", fare_fill)
-    return derive_features(out).select(*schemas.PREPARED_COLUMNS)
+    return derive_features(out).select(*keep, *schemas.PREPARED_COLUMNS)
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
