@@ -36,19 +36,15 @@ def column_mean(df: DataFrame, column: str = "Age") -> DataFrame:
 def impute_mean(df: DataFrame, column: str = "Age", mean: DataFrame | None = None) -> DataFrame:
     """Fill NULL and NaN in ``column`` with the mean of ``mean`` (default: of ``df``).
 
-    ``mean`` is a one-row DataFrame with a single double column; it is
-    broadcast, so the value stays inside the plan.  An all-missing column
-    stays NULL.
+    ``mean`` is a one-row DataFrame whose first column is the fill value; it
+    enters the plan as a scalar subquery, evaluated once, so the value stays
+    inside Spark.  An all-missing column stays NULL.
     """
     if mean is None:
-        mean = df.agg(F.avg(clean_double(column)).alias("_kst_fill"))
+        fill = df.agg(F.avg(clean_double(column))).scalar()
     else:
-        mean = mean.select(F.col(mean.columns[0]).cast("double").alias("_kst_fill"))
-    cols = [
-        F.coalesce(clean_double(c), F.col("_kst_fill")).alias(c) if c == column else F.col(c)
-        for c in df.columns
-    ]
-    return df.crossJoin(F.broadcast(mean)).select(*cols)
+        fill = mean.select(F.col(mean.columns[0]).cast("double")).scalar()
+    return df.withColumn(column, F.coalesce(clean_double(column), fill))
 
 
 def fill_category(df: DataFrame, column: str = "Embarked", value: str = "S") -> DataFrame:
