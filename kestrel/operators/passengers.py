@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.columns import is_missing, present, utc_ts
 
-SURVIVED = F.col("Survived") == 1
+def _survived():
+    return F.col("Survived") == 1
 
 
 def _rate(n: str = "n", k: str = "n_survived"):
@@ -20,7 +21,7 @@ def title_survival_rates(prepared: DataFrame) -> DataFrame:
     """Per Title: rows, survivors, rate and mean filled Age."""
     return prepared.groupBy("Title").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(SURVIVED, 1)).alias("n_survived"),
+        F.count(F.when(_survived(), 1)).alias("n_survived"),
         F.avg("Age").alias("mean_age"),
     ).select("Title", "n", "n_survived", _rate(), "mean_age")
 
@@ -29,7 +30,7 @@ def survival_rollup(passengers: DataFrame) -> DataFrame:
     """Survival by (Sex, Pclass) with per-Sex subtotals and a grand total."""
     g = passengers.rollup("Sex", "Pclass").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(SURVIVED, 1)).alias("n_survived"),
+        F.count(F.when(_survived(), 1)).alias("n_survived"),
         F.grouping_id().alias("gid"),
     )
     level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0).cast("int")
@@ -41,7 +42,7 @@ def age_band_survival(passengers: DataFrame) -> DataFrame:
     band = F.when(present("Age"), (F.floor(F.col("Age") / 10) * 10).cast("int"))
     return (
         passengers.groupBy(band.alias("band_start"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(SURVIVED, 1)).alias("n_survived"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(_survived(), 1)).alias("n_survived"))
         .select("band_start", "n", "n_survived", _rate())
     )
 
