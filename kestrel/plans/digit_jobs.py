@@ -106,22 +106,28 @@ def trained_digit_model(spark: SparkSession, folder: str, store: ModelStore | No
 def train_digit_classifier(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:
     """Fit multinomial logistic regression on 'train' images; report accuracy on 'test'."""
     store = store or default_store(spark)
-    prepared = prepare_digit_images(spark, folder)
-    train = prepared.filter(F.col("set") == PROFILE.train_set)
-    test = prepared.filter(F.col("set") == PROFILE.test_set)
+    return train_on_prepared(spark, prepare_digit_images(spark, folder), store, folder)
+
+
+def train_on_prepared(
+    spark: SparkSession, prepared: DataFrame, store: ModelStore, source: str, profile: ImageProfile = PROFILE
+) -> DataFrame:
+    """Fit, save and register a digit model on a prepared image table; one summary row."""
+    train = prepared.filter(F.col("set") == profile.train_set)
+    test = prepared.filter(F.col("set") == profile.test_set)
     run_id = ML.new_run_id()
     started = ML.utc_now()
     with ML.Timer() as t:
-        model = ML.fit_digit_classifier(train, PROFILE)
+        model = ML.fit_digit_classifier(train, profile)
     model_path = store.save_model(model, store.model_path(run_id))
     history = model.stages[0].summary.objectiveHistory
     losses = spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
     loss_path = store.write_artifact(losses, store.artifact_path(run_id, "objective_history.json"))
-    acc = M.accuracy(ML.score(model, test, pixels="pixels"), "prediction", PROFILE.label).first()
+    acc = M.accuracy(ML.score(model, test, pixels="pixels"), "prediction", profile.label).first()
     n_train = train.count()
-    params = {"model": "LogisticRegression", "maxIter": PROFILE.max_iter, "label_col": PROFILE.label, "source": folder}
+    params = {"model": "LogisticRegression", "maxIter": profile.max_iter, "label_col": profile.label, "source": source}
     record = ML.run_record(
-        spark, run_id, PROFILE.experiment, "train_logistic", PROFILE.model_name, None, "FINISHED", started,
+        spark, run_id, profile.experiment, "train_logistic", profile.model_name, None, "FINISHED", started,
         ML.utc_now(), model_path, params, {"train_time_s": t.seconds, "val_accuracy": acc["accuracy"]},
         [model_path, loss_path],
     )
