@@ -33,34 +33,42 @@ def _search(value: Column, cuts: list[float]) -> Column:
     return build(0, len(cuts))
 
 
+MAX_KEYED_CUTS = 32
+
+
 def quantile_buckets(
     df: DataFrame, value: str, by: Sequence[str] = (), n_buckets: int | None = None
 ) -> Column:
     """A monotone bucket expression from approximate quantiles of ``value``.
 
     Cut points come from one aggregation per distinct combination of ``by``
-    (which must have few values, such as a feature name) and are returned as
-    literals in the expression.  Only ``n_buckets`` numbers per combination
-    reach the driver.
+    and are returned as literals in the expression.  When ``by`` has more
+    than ``MAX_KEYED_CUTS`` combinations (a day, a client) one set of cut
+    points over all rows is used instead, so at most that many sets of
+    ``n_buckets`` numbers ever reach the driver and the expression stays
+    small.  Any monotone cut points give the same totals.
     """
     spark = df.sparkSession
     if n_buckets is None:
         n_buckets = max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    agg = df.groupBy(*by).agg(F.percentile_approx(value, probs, 1000).alias("cuts"))
-    rows = agg.collect()
     v = F.col(value)
-    if not by:
-        cuts = sorted({c for c in (rows[0]["cuts"] or []) if c is not None}) if rows else []
-        return _search(v, cuts)
+
+    def cut_list(r) -> list:
+        return sorted({c for c in (r["cuts"] or []) if c is not None}) if r is not None else []
+
+    rows = None
+    if by:
+        rows = df.groupBy(*by).agg(F.percentile_approx(value, probs, 1000).alias("cuts")).limit(MAX_KEYED_CUTS + 1).collect()
+    if not by or len(rows) > MAX_KEYED_CUTS:
+        return _search(v, cut_list(df.agg(F.percentile_approx(value, probs, 1000).alias("cuts")).first()))
     expr = F.lit(0)
     for r in rows:
-        cuts = sorted({c for c in (r["cuts"] or []) if c is not None})
         cond = None
         for k in by:
             term = F.col(k).eqNullSafe(F.lit(r[k]))
             cond = term if cond is None else cond & term
-        expr = F.when(cond, _search(v, cuts)).otherwise(expr)
+        expr = F.when(cond, _search(v, cut_list(r))).otherwise(expr)
     return expr
 
 
