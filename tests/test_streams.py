@@ -77,3 +77,19 @@ def test_request_windows_match_sql_and_restart(spark, tiny):
     assert {k: v[0] for k, v in got.items()} == counts
     assert all(0 <= inv <= n for n, inv in got.values())
     assert stream_jobs.request_volume_windows(spark, tiny, out).count() == len(got)
+
+
+def test_idx_stream_equals_batch_preparation_and_restarts(spark, tiny):
+    from kestrel.plans import digit_jobs
+
+    out = tempfile.mkdtemp(prefix="idx-", dir="/tmp")
+    got = stream_jobs.ingest_new_idx_files(spark, tiny, out)
+    keys = [(r["pair"], r["ordinal"]) for r in got.select("pair", "ordinal").collect()]
+    assert len(keys) == len(set(keys))
+    batch = digit_jobs.prepare_digit_images(spark, tiny)
+    diff = got.exceptAll(batch).count() + batch.exceptAll(got).count()
+    assert diff == 0
+    bad = {r["pair"] for r in stream_jobs.quarantined_idx_pairs(spark, out).collect()}
+    expect_bad = {r["pair"] for r in digit_jobs.validate_idx_files(spark, tiny).filter("NOT valid AND reason <> 'missing_partner'").collect()}
+    assert bad == expect_bad
+    assert stream_jobs.ingest_new_idx_files(spark, tiny, out).count() == len(keys)
