@@ -22,6 +22,43 @@ from ..sources import files
 from ..workspace import fresh_dir, read_table
 
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# summaries below; the tests compare each job with its statement.
+AGE_MEAN_SQL = """
+SELECT avg(Age) FILTER (WHERE Age IS NOT NULL AND NOT isnan(Age)) AS age_mean,
+       count(*) FILTER (WHERE Age IS NOT NULL AND NOT isnan(Age)) AS n_used,
+       count(*) FILTER (WHERE Age IS NULL OR isnan(Age)) AS n_missing
+FROM passengers
+"""
+
+SURVIVAL_ROLLUP_SQL = """
+SELECT CASE grouping(Sex, Pclass) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS level,
+       Sex, Pclass, count(*) AS n,
+       count(*) FILTER (WHERE Survived = 1) AS n_survived,
+       count(*) FILTER (WHERE Survived = 1) / count(*) AS rate
+FROM passengers
+GROUP BY ROLLUP (Sex, Pclass)
+"""
+
+AGE_BAND_SURVIVAL_SQL = """
+SELECT CASE WHEN Age IS NOT NULL AND NOT isnan(Age) THEN CAST(floor(Age / 10) * 10 AS INTEGER) END AS band_start,
+       count(*) AS n,
+       count(*) FILTER (WHERE Survived = 1) AS n_survived,
+       count(*) FILTER (WHERE Survived = 1) / count(*) AS rate
+FROM passengers
+GROUP BY 1
+"""
+
+RULE_ACCURACY_SQL = """
+SELECT CASE WHEN grouping(Pclass) = 0 THEN Pclass END AS Pclass,
+       count(*) AS n,
+       count(*) FILTER (WHERE (CASE WHEN Sex = 'female' THEN 1.0 ELSE 0.0 END) = CAST(Survived AS DOUBLE)) AS n_correct,
+       count(*) FILTER (WHERE (CASE WHEN Sex = 'female' THEN 1.0 ELSE 0.0 END) = CAST(Survived AS DOUBLE)) / count(*) AS accuracy
+FROM passengers
+GROUP BY ROLLUP (Pclass)
+"""
+
+
 def _passengers(spark, folder) -> DataFrame:
     return read_table(spark, folder, "passengers")
 
