@@ -10,6 +10,7 @@ scoring load a saved pipeline and apply it on the executors.
 from __future__ import annotations
 
 import os
+import struct
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ..operators import prepare as prep
 from ..operators import registry as R
 from ..operators import requests as Q
 from ..sources import files
+from ..sources import picture as picture_io
 from ..sources.store import ModelStore
 from ..workspace import fresh_dir, read_table, stable_dir
 from . import tabular
@@ -126,12 +128,14 @@ def evaluate_forest_run(
     validation: DataFrame,
     out: str,
     profile: TabularProfile = PROFILE,
+    picture: bool = False,
 ) -> DataFrame:
     """Load a saved forest, score the validation rows, write metrics and confusion counts.
 
     The scored projection is persisted once and released: both the AUC and
     the confusion counts read it.  Appends an evaluation run linked to the
-    trained run.  Returns (metric, value) rows: AUC and n.
+    trained run; with ``picture`` the confusion counts are also drawn as a
+    PNG attached to that run.  Returns (metric, value) rows: AUC and n.
     """
     started = ML.utc_now()
     model = store.load_model(store.model_path(run_id))
@@ -148,10 +152,16 @@ def evaluate_forest_run(
     finally:
         scored.unpersist()
     metrics = spark.createDataFrame([("AUC", auc_row["auc"]), ("n", float(n))], "metric string, value double")
-    metrics_path = store.write_artifact(metrics, store.artifact_path(run_id, f"eval_{ML.new_run_id()[:8]}_metrics.json"))
+    eval_id = ML.new_run_id()
+    metrics_path = store.write_artifact(metrics, store.artifact_path(run_id, f"eval_{eval_id[:8]}_metrics.json"))
+    artifacts = [metrics_path]
+    if picture:
+        counts = {(r["actual"], r["predicted"]): r["n"] for r in spark.read.parquet(os.path.join(out, "confusion")).collect()}
+        png = picture_io.png_bytes(picture_io.confusion_picture(counts))
+        artifacts.append(store.write_bytes(png, store.artifact_path(run_id, f"eval_{eval_id[:8]}_confusion_matrix.png")))
     record = ML.run_record(
-        spark, ML.new_run_id(), profile.experiment, "evaluate_forest", None, run_id, "FINISHED", started,
-        ML.utc_now(), None, {"model_run": run_id}, {"val_auc": auc_row["auc"]}, [metrics_path],
+        spark, eval_id, profile.experiment, "evaluate_forest", None, run_id, "FINISHED", started,
+        ML.utc_now(), None, {"model_run": run_id}, {"val_auc": auc_row["auc"]}, artifacts,
     )
     store.append_run(record)
     return metrics
@@ -175,6 +185,27 @@ def confusion_matrix(spark: SparkSession, folder: str, store: ModelStore | None
     return spark.read.parquet(os.path.join(out, "confusion"))
 
 
+def confusion_matrix_picture(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:
+    """Evaluate the trained forest and attach its confusion counts as a PNG to the evaluation run.
+
+    Returns the evaluation run's picture artifact: its run ids, path, size in
+    pixels and size in bytes.
+    """
+    store = store or default_store(spark)
+    run_id = trained_survival_run(spark, folder, store)
+    _, val = split_sides(spark, folder)
+    evaluate_forest_run(spark, store, run_id, val, fresh_dir(spark, "evaluation"), picture=True)
+    runs = store.runs().filter((F.col("parent_run_id") == run_id) & (F.col("run_name") == "evaluate_forest"))
+    latest = runs.orderBy(F.desc("finished_at"), F.desc("run_id")).select("run_id", "artifacts").first()
+    path = [a for a in latest["artifacts"] if a.endswith(".png")][0]
+    data = store.read_bytes(path)
+    width, height = struct.unpack(">II", data[16:24])
+    return spark.createDataFrame(
+        [(latest["run_id"], run_id, path, width, height, len(data))],
+        "eval_run_id string, model_run_id string, picture string, width int, height int, n_bytes bigint",
+    )
+
+
 def survival_feature_importances(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:
     """The trained forest's importances, named and ranked."""
     store = store or default_store(spark)

@@ -56,6 +56,23 @@ class ModelStore:
     def load_model(self, relative: str) -> PipelineModel:
         return PipelineModel.load(self.path(relative))
 
+    def write_bytes(self, data: bytes, relative: str) -> str:
+        """Write one small binary file (a picture) under the root, replacing it."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(relative))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        return relative
+
+    def read_bytes(self, relative: str) -> bytes:
+        """Read back a file written with ``write_bytes``."""
+        row = self.spark.read.format("binaryFile").load(self.path(relative)).select("content").first()
+        return bytes(row[0])
+
     def append_run(self, record: DataFrame) -> None:
         files.write_parquet(record.select(*schemas.MODEL_RUN.fieldNames()), self.path("runs"), mode="append")
 
