@@ -261,7 +261,7 @@ def score_requests_with(
     spark: SparkSession, requests: DataFrame, age_mean: DataFrame, model: PipelineModel, version: int, quarantine: str
 ) -> DataFrame:
     """Parse, deduplicate, quarantine invalid payloads, fill and score requests."""
-    parsed = Q.parse_requests(Q.deduplicate_requests(requests), ("request_id", "received_at"))
+    parsed = Q.parse_requests(Q.deduplicate_requests(requests, ("payload",)), ("request_id", "received_at"))
     files.write_parquet(parsed.filter(~F.col("valid")).select("request_id", "received_at", "reason"), quarantine)
     valid = parsed.filter("valid")
     filled = prep.fill_category(prep.impute_mean(valid, "Age", age_mean), "Embarked", PROFILE.embarked_fill)

@@ -142,7 +142,7 @@ def score_raw_requests(spark: SparkSession, folder: str, store: ModelStore | Non
 def prediction_rates_daily(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:
     """Scored requests per day of first receipt and version, with the survive share."""
     scored = model_jobs.score_staged_requests(spark, folder, store)
-    first = Q.deduplicate_requests(read_table(spark, folder, "score_requests")).select(
+    first = Q.deduplicate_requests(read_table(spark, folder, "score_requests"), ()).select(
         "request_id", F.to_date("received_at").alias("day")
     )
     return (
