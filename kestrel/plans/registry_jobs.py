@@ -13,6 +13,26 @@ from ..workspace import fresh_dir, read_table
 
 SURVIVAL_MODEL = "passenger_survival_rf"
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for two
+# of the jobs below; the tests compare each job with its statement.
+STAGE_HISTORY_SQL = """
+SELECT run_id, stage, assigned_at AS valid_from,
+       lead(assigned_at) OVER (PARTITION BY run_id ORDER BY assigned_at, stage, assigned_by) AS valid_to,
+       assigned_by
+FROM (SELECT DISTINCT run_id, stage, assigned_at, assigned_by FROM stage_assignments)
+"""
+
+RUN_OUTCOMES_WEEKLY_SQL = """
+SELECT experiment, CAST(date_trunc('week', started_at) AS DATE) AS week, count(*) AS n_runs,
+       count(*) FILTER (WHERE status = 'FINISHED') AS n_finished,
+       count(*) FILTER (WHERE status = 'FAILED') AS n_failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS n_running,
+       count(*) FILTER (WHERE status = 'FAILED') / count(*) AS failed_share,
+       avg(date_diff('microsecond', started_at, finished_at) / 1e6) AS mean_duration_s
+FROM model_runs
+GROUP BY 1, 2
+"""
+
 
 def _runs(spark, folder):
     return read_table(spark, folder, "model_runs")

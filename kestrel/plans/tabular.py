@@ -58,6 +58,49 @@ FROM passengers
 GROUP BY ROLLUP (Pclass)
 """
 
+DEDUPLICATE_PASSENGERS_SQL = """
+SELECT DISTINCT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked
+FROM passengers
+"""
+
+PASSENGER_VERSIONS_SQL = """
+WITH seen AS (
+  SELECT PassengerId, count(*) AS n_rows, count(DISTINCT batch_id) AS n_batches,
+         min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+  FROM passenger_batches GROUP BY PassengerId
+), versions AS (
+  SELECT PassengerId, count(*) AS n_versions
+  FROM (SELECT DISTINCT PassengerId, Survived, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked
+        FROM passenger_batches)
+  GROUP BY PassengerId
+), matched AS (
+  SELECT DISTINCT b.PassengerId
+  FROM passenger_batches b JOIN passengers p
+    ON b.PassengerId = p.PassengerId
+   AND b.Survived IS NOT DISTINCT FROM p.Survived AND b.Pclass IS NOT DISTINCT FROM p.Pclass
+   AND b.Name IS NOT DISTINCT FROM p.Name AND b.Sex IS NOT DISTINCT FROM p.Sex
+   AND b.Age IS NOT DISTINCT FROM p.Age AND b.SibSp IS NOT DISTINCT FROM p.SibSp
+   AND b.Parch IS NOT DISTINCT FROM p.Parch AND b.Ticket IS NOT DISTINCT FROM p.Ticket
+   AND b.Fare IS NOT DISTINCT FROM p.Fare AND b.Cabin IS NOT DISTINCT FROM p.Cabin
+   AND b.Embarked IS NOT DISTINCT FROM p.Embarked
+)
+SELECT s.PassengerId, s.n_rows, v.n_versions, s.n_batches, s.first_seen, s.last_seen,
+       s.PassengerId IN (SELECT PassengerId FROM passengers) AS in_baseline,
+       s.PassengerId IN (SELECT PassengerId FROM matched) AS matches_baseline
+FROM seen s JOIN versions v ON s.PassengerId = v.PassengerId
+"""
+
+UNKNOWN_PASSENGERS_PER_BATCH_SQL = """
+WITH ids AS (
+  SELECT DISTINCT batch_id, PassengerId,
+         PassengerId NOT IN (SELECT PassengerId FROM passengers) AS unknown
+  FROM passenger_batches
+)
+SELECT batch_id, count(*) AS n_passengers, count(*) FILTER (WHERE unknown) AS n_unknown,
+       coalesce(list(PassengerId ORDER BY PassengerId) FILTER (WHERE unknown), []) AS unknown_ids
+FROM ids GROUP BY batch_id
+"""
+
 
 def _passengers(spark, folder) -> DataFrame:
     return read_table(spark, folder, "passengers")
