@@ -13,7 +13,7 @@ from ..workspace import fresh_dir, read_table
 
 SURVIVAL_MODEL = "passenger_survival_rf"
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for two
+# Reference SQL (DuckDB dialect, tables as views under their names) for some
 # of the jobs below; the tests compare each job with its statement.
 STAGE_HISTORY_SQL = """
 SELECT run_id, stage, assigned_at AS valid_from,
@@ -33,6 +33,34 @@ FROM model_runs
 GROUP BY 1, 2
 """
 
+STAGE_ASSIGNMENT_ANOMALIES_SQL = """
+SELECT * FROM (
+  SELECT a.run_id, a.stage, a.assigned_at, a.assigned_by,
+         CASE WHEN r.run_id IS NULL THEN 'unknown_run'
+              WHEN r.status <> 'FINISHED' THEN 'not_finished'
+              WHEN r.model_name IS NULL THEN 'not_registered' END AS reason
+  FROM (SELECT DISTINCT run_id, stage, assigned_at, assigned_by FROM stage_assignments) a
+  LEFT JOIN model_runs r ON a.run_id = r.run_id
+) WHERE reason IS NOT NULL
+"""
+
+MODEL_VERSIONS_SQL = """
+WITH v AS (
+  SELECT model_name AS name,
+         CAST(row_number() OVER (PARTITION BY model_name ORDER BY finished_at, run_id) AS INTEGER) AS version,
+         run_id, model_path AS path
+  FROM model_runs WHERE status = 'FINISHED' AND model_name IS NOT NULL
+), latest AS (
+  SELECT run_id, max(stage) AS stage
+  FROM (SELECT run_id, stage, assigned_at, max(assigned_at) OVER (PARTITION BY run_id) AS last_at
+        FROM stage_assignments)
+  WHERE assigned_at = last_at
+  GROUP BY run_id
+)
+SELECT v.name, v.version, v.run_id, CASE WHEN l.stage <> 'None' THEN l.stage END AS stage, v.path
+FROM v LEFT JOIN latest l ON v.run_id = l.run_id
+"""
+
 
 def _runs(spark, folder):
     return read_table(spark, folder, "model_runs")
