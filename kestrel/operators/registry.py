@@ -281,8 +281,16 @@ def staging_steps(
     closed = pb.join(sb.filter(F.col("s_to").isNotNull()), "d").filter(
         (F.col("s_from") <= F.col("t")) & (F.col("t") < F.col("s_to"))
     ).select("t", "version")
-    # Open spans (the run's last assignment) hold for every later instant.
-    opened = pb.join(F.broadcast(pend), F.col("s_from") <= F.col("t")).select("t", "version")
+    # Open spans (the run's last assignment) hold for every later instant, so
+    # the best open version at t is a running maximum over the span starts.
+    marks = points.select("t", F.lit(None).cast("int").alias("_w"), F.lit(True).alias("_point")).unionByName(
+        pend.select(F.col("s_from").alias("t"), F.col("version").cast("int").alias("_w"), F.lit(False).alias("_point"))
+    )
+    opened = (
+        running_total(marks, (), "t", "_w", "version", bucket=F.to_date("t"), how="max")
+        .filter(F.col("_point") & F.col("version").isNotNull())
+        .select("t", "version")
+    )
     best = closed.unionByName(opened).groupBy("t").agg(F.max("version").alias("version"))
     steps = points.join(best, "t", "left")
     return next_in_order(steps, "t", "step_to").select(

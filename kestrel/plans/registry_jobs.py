@@ -61,6 +61,29 @@ SELECT v.name, v.version, v.run_id, CASE WHEN l.stage <> 'None' THEN l.stage END
 FROM v LEFT JOIN latest l ON v.run_id = l.run_id
 """
 
+# Brute force: every request against every assignment made up to its receipt.
+SERVING_VERSION_ASOF_SQL = """
+WITH v AS (
+  SELECT run_id, model_name,
+         CAST(row_number() OVER (PARTITION BY model_name ORDER BY finished_at, run_id) AS INTEGER) AS version
+  FROM model_runs WHERE status = 'FINISHED' AND model_name IS NOT NULL
+), a AS (
+  SELECT v.version, s.assigned_at, max(s.stage) AS stage
+  FROM (SELECT DISTINCT run_id, stage, assigned_at FROM stage_assignments) s JOIN v ON s.run_id = v.run_id
+  WHERE v.model_name = 'passenger_survival_rf'
+  GROUP BY v.version, s.assigned_at
+), r AS (
+  SELECT row_number() OVER () AS rid, request_id, received_at FROM score_requests
+), state AS (
+  SELECT r.rid, a.version, arg_max(a.stage, a.assigned_at) AS stage
+  FROM r JOIN a ON a.assigned_at <= r.received_at
+  GROUP BY r.rid, a.version
+)
+SELECT r.request_id, r.received_at,
+       (SELECT max(version) FROM state WHERE state.rid = r.rid AND state.stage = 'Staging') AS version
+FROM r
+"""
+
 
 def _runs(spark, folder):
     return read_table(spark, folder, "model_runs")
