@@ -101,6 +101,45 @@ SELECT batch_id, count(*) AS n_passengers, count(*) FILTER (WHERE unknown) AS n_
 FROM ids GROUP BY batch_id
 """
 
+# Blank means empty or only the whitespace characters space, tab, newline,
+# vertical tab, form feed and carriage return.
+FEATURE_MISSINGNESS_SQL = r"""
+WITH src AS (
+  SELECT 'passengers' AS source, * FROM passengers
+  UNION ALL BY NAME
+  SELECT 'batches' AS source, * EXCLUDE (batch_id, arrived_at) FROM passenger_batches
+), per_column AS (
+  SELECT source, 'PassengerId' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE PassengerId IS NULL) AS n_null, 0 AS n_nan, 0 AS n_blank FROM src GROUP BY source
+  UNION ALL SELECT source, 'Survived', count(*), count(*) FILTER (WHERE Survived IS NULL), 0, 0 FROM src GROUP BY source
+  UNION ALL SELECT source, 'Pclass', count(*), count(*) FILTER (WHERE Pclass IS NULL), 0, 0 FROM src GROUP BY source
+  UNION ALL SELECT source, 'Name', count(*), count(*) FILTER (WHERE Name IS NULL), 0, count(*) FILTER (WHERE regexp_full_match(Name, '[ \t\n\v\f\r]*')) FROM src GROUP BY source
+  UNION ALL SELECT source, 'Sex', count(*), count(*) FILTER (WHERE Sex IS NULL), 0, count(*) FILTER (WHERE regexp_full_match(Sex, '[ \t\n\v\f\r]*')) FROM src GROUP BY source
+  UNION ALL SELECT source, 'Age', count(*), count(*) FILTER (WHERE Age IS NULL), count(*) FILTER (WHERE isnan(Age)), 0 FROM src GROUP BY source
+  UNION ALL SELECT source, 'SibSp', count(*), count(*) FILTER (WHERE SibSp IS NULL), 0, 0 FROM src GROUP BY source
+  UNION ALL SELECT source, 'Parch', count(*), count(*) FILTER (WHERE Parch IS NULL), 0, 0 FROM src GROUP BY source
+  UNION ALL SELECT source, 'Ticket', count(*), count(*) FILTER (WHERE Ticket IS NULL), 0, count(*) FILTER (WHERE regexp_full_match(Ticket, '[ \t\n\v\f\r]*')) FROM src GROUP BY source
+  UNION ALL SELECT source, 'Fare', count(*), count(*) FILTER (WHERE Fare IS NULL), count(*) FILTER (WHERE isnan(Fare)), 0 FROM src GROUP BY source
+  UNION ALL SELECT source, 'Cabin', count(*), count(*) FILTER (WHERE Cabin IS NULL), 0, count(*) FILTER (WHERE regexp_full_match(Cabin, '[ \t\n\v\f\r]*')) FROM src GROUP BY source
+  UNION ALL SELECT source, 'Embarked', count(*), count(*) FILTER (WHERE Embarked IS NULL), 0, count(*) FILTER (WHERE regexp_full_match(Embarked, '[ \t\n\v\f\r]*')) FROM src GROUP BY source
+)
+SELECT source, "column", n_rows, n_null, CAST(n_nan AS BIGINT) AS n_nan, CAST(n_blank AS BIGINT) AS n_blank FROM per_column
+"""
+
+BATCH_PROFILE_SQL = """
+SELECT batch_id,
+       count(*) AS n_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM passenger_batches d WHERE d.batch_id = b.batch_id)) AS n_exact_repeats,
+       count(DISTINCT PassengerId) AS n_passengers,
+       bool_or(Survived IS NOT NULL) AS labelled,
+       count(*) FILTER (WHERE Age IS NULL OR isnan(Age)) AS age_missing,
+       count(*) FILTER (WHERE Fare IS NULL OR isnan(Fare)) AS fare_missing,
+       avg(Age) FILTER (WHERE NOT isnan(Age)) AS age_mean,
+       avg(Fare) FILTER (WHERE NOT isnan(Fare)) AS fare_mean,
+       min(arrived_at) AS first_arrived_at,
+       max(arrived_at) AS last_arrived_at
+FROM passenger_batches b GROUP BY batch_id
+"""
+
 
 def _passengers(spark, folder) -> DataFrame:
     return read_table(spark, folder, "passengers")
