@@ -84,6 +84,23 @@ SELECT r.request_id, r.received_at,
 FROM r
 """
 
+# Training runs ranked by their experiment's metric, a repeated metric key
+# taking its last entry.
+RUN_LEADERBOARD_SQL = """
+WITH m AS (
+  SELECT experiment, run_id, model_name, finished_at,
+         list_filter(metrics, lambda e: e.key = CASE experiment WHEN 'survival' THEN 'val_auc'
+                                                                 WHEN 'digits' THEN 'val_accuracy' END)[-1].value AS metric_value
+  FROM model_runs WHERE starts_with(run_name, 'train_') AND status = 'FINISHED'
+), r AS (
+  SELECT experiment,
+         CAST(row_number() OVER (PARTITION BY experiment ORDER BY metric_value DESC, finished_at, run_id) AS INTEGER) AS rank,
+         run_id, model_name, metric_value, finished_at
+  FROM m WHERE metric_value IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 5
+"""
+
 
 def _runs(spark, folder):
     return read_table(spark, folder, "model_runs")
