@@ -125,6 +125,21 @@ WITH src AS (
 SELECT source, "column", n_rows, n_null, CAST(n_nan AS BIGINT) AS n_nan, CAST(n_blank AS BIGINT) AS n_blank FROM per_column
 """
 
+# Title: the first run of ASCII letters after a space and before a full stop;
+# missing Age filled with the table's mean before averaging per title.
+TITLE_SURVIVAL_RATES_SQL = r"""
+WITH m AS (
+  SELECT avg(Age) FILTER (WHERE NOT isnan(Age)) AS mu FROM passengers
+), p AS (
+  SELECT regexp_extract(Name, ' ([A-Za-z]+)\.', 1) AS Title, Survived,
+         CASE WHEN Age IS NULL OR isnan(Age) THEN (SELECT mu FROM m) ELSE Age END AS Age
+  FROM passengers
+)
+SELECT Title, count(*) AS n, count(*) FILTER (WHERE Survived = 1) AS n_survived,
+       count(*) FILTER (WHERE Survived = 1) / count(*) AS rate, avg(Age) AS mean_age
+FROM p GROUP BY Title
+"""
+
 BATCH_PROFILE_SQL = """
 SELECT batch_id,
        count(*) AS n_rows,
