@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, mixing, simhash, tokens, toxicity
+from . import decontaminate, language, mixing, repeats, secrets, simhash, tokens, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,31 @@ def _fold(folds: int, row_id: str = "doc_id") -> Column:
     return F.crc32(F.col(row_id).cast("string").cast("binary")) % folds
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: counts, a digest of those that stand alone, and all spans."""
+    found = secrets.find(_table(spark, folder, "documents"), ["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    alone = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(alone), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    found = repeats.repeated_passages(_table(spark, folder, "documents"), length=50)
+    return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, each payload once, and read every record back."""
+    return warc.read(warc.write(_table(spark, folder, "pages"))).drop("payload", "url")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint over 4-word shingles, and the least id of
     the documents linked to it by at most 4 differing bits."""
