@@ -36,7 +36,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     found = repeats.repeated_passages(_table(spark, folder, "documents"), length=50)
-    return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"))
+    return found.select(F.col("doc").alias("doc_id"), "start", "end", F.col("first_doc").alias("first_doc_id"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

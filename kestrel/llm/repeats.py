@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rows import map_batches, partitions, row_key, stored
+from .rows import map_batches, partitions, stored
 
 _STEP, _GRAM = 20, 8
 _BASE = 0x9E3779B97F4A7C15
@@ -70,16 +70,16 @@ def repeated_passages(docs: DataFrame, length: int = 50, row_id: str = "doc_id",
     """Stretches of a document in which every word lies in a run of ``length``
     words that another document has too.
 
-    Columns: ``row`` (the document's name as text), ``id``, ``start`` and
-    ``end`` (in words, end exclusive) and ``first_id``, the least id of a
-    document with part of the stretch.  Words are separated by white space.
-    Rows that repeat an id count as one document.  Null and short texts have
-    no stretches.
+    Columns: ``doc`` (the document's id, or a hash of its text if it has none),
+    ``start`` and ``end`` (in words, end exclusive) and ``first_doc``, the least
+    of the documents with part of the stretch.  Words are separated by white
+    space.  Rows that repeat an id count as one document.  Null and short
+    texts have no stretches.
     """
     if length < _STEP + _GRAM:
         raise ValueError(f"passages need at least {_STEP + _GRAM} words")
-    named = docs.select(row_key(row_id, text).alias("row"), F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
-    doc = F.xxhash64("row").alias("doc")
+    doc = F.coalesce(F.col(row_id).cast("long"), F.xxhash64(F.col(text)))
+    named = docs.select(doc.alias("doc"), F.col(text).alias("text"))
     reach = length - _STEP + 1  # words of a passage that follow its first minimiser at least
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +94,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, row_id: str = "doc_id",
             if docs_:
                 yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys), "doc": np.concatenate(docs_), "at": np.concatenate(at)})
 
-    array = stored(named.select(doc, "text").mapInArrow(suffixes, "key long, doc long, at int"), "suffixes")
+    array = stored(named.mapInArrow(suffixes, "key long, doc long, at int"), "suffixes")
     ordered = array.repartitionByRange(partitions(docs.sparkSession), "key", "doc", "at").sortWithinPartitions("key", "doc", "at")
     matched = ordered.mapInArrow(_with_neighbour, "doc long, at int").groupBy("doc").agg(F.collect_list("at").alias("at"))
 
@@ -106,18 +106,18 @@ def repeated_passages(docs: DataFrame, length: int = 50, row_id: str = "doc_id",
             own = np.unique(near[(near >= 0) & (near <= n - length)])
             starts.append(own.astype(np.int32))
             keys.append(windows.of(own, length).view(np.int64))
-        return {"row": batch["row"], "id": batch["id"], "doc": batch["doc"], "start": pa.array(starts, pa.list_(pa.int32())), "key": pa.array(keys, pa.list_(pa.int64()))}
+        return {"doc": batch["doc"], "start": pa.array(starts, pa.list_(pa.int32())), "key": pa.array(keys, pa.list_(pa.int64()))}
 
-    once = named.select("*", doc).join(matched, "doc")
-    candidates = stored(map_batches(once.select("row", "id", "doc", "text", "at"), runs, "row string, id long, doc long, start array<int>, key array<long>"), "passages")
-    single = candidates.select("row", "id", "doc", F.explode(F.arrays_zip("start", "key")).alias("run")).select("row", "id", "doc", "run.start", "run.key")
-    shared = single.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.min("id").alias("first_id")).filter("least < most")
-    found = single.join(shared.select("key", "first_id"), "key").select("row", "id", "start", "first_id")
+    candidates = stored(map_batches(named.join(matched, "doc"), runs, "doc long, start array<int>, key array<long>"), "passages")
+    single = candidates.select("doc", F.explode(F.arrays_zip("start", "key")).alias("run")).select("doc", "run.start", "run.key")
+    shared = single.groupBy("key").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last")).filter("first_doc < last").drop("last")
+    # Written first, so that the join is free to split the runs of a very common passage.
+    found = single.join(stored(shared, "shared-runs"), "key").select("doc", "start", "first_doc")
     # Starts at most ``length`` apart belong to one stretch; a document's own starts are bounded by its length.
-    inside = Window.partitionBy("row").orderBy("start")
+    inside = Window.partitionBy("doc").orderBy("start")
     new = F.coalesce(F.col("start") > F.lag("start").over(inside) + length, F.lit(True)).cast("int")
     grouped = found.withColumn("new", new).withColumn("stretch", F.sum("new").over(inside))
-    return grouped.groupBy("row", "stretch").agg(F.first("id").alias("id"), F.min("start").alias("start"), (F.max("start") + length).alias("end"), F.min("first_id").alias("first_id")).drop("stretch")
+    return grouped.groupBy("doc", "stretch").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"), F.min("first_doc").alias("first_doc")).drop("stretch")
 
 
 def _with_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

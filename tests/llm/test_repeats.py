@@ -33,5 +33,5 @@ def test_repeated_words_equal_brute_force(spark):
     docs += [(200, docs[0][1]), (201, None), (202, ""), (203, "spam " * 300), (204, "\n".join(text(30) * 4))]
     table = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, start int")
     found = repeats.repeated_passages(table).collect()
-    assert {(r["id"], w) for r in found for w in range(r["start"], r["end"])} == brute(docs, 50)
+    assert {(r["doc"], w) for r in found for w in range(r["start"], r["end"])} == brute(docs, 50)
     assert repeats.repeated_passages(table.limit(0)).count() == 0
