@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,24 @@ from .rows import partitions
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_MEMORY = 300_000
+_MEMORY = 600_000
 
 
 class _Pieces(dict):
-    """Packed ids of text pieces, made when first asked for."""
+    """Packed ids of text pieces, made when first asked for.
+
+    Only pieces that start and end with a visible character are remembered.
+    """
 
     def __init__(self, pack):
         self._pack = pack
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = packed = self._pack(" " + piece)
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise KeyError(piece)
+        packed = self._pack(" " + piece)
+        if len(self) < _MEMORY:
+            self[piece] = packed
         return packed
 
 
@@ -52,6 +61,7 @@ class Encoder:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.end = max(table.values()) + 1
         self.width = 2 if self.end < 1 << 16 else 4
+        self._layout = partial(array, "H" if self.width == 2 else "I")
         self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         self._known = _Pieces(self._pack)
         self.end_bytes = self.end.to_bytes(self.width, "little")
@@ -60,14 +70,24 @@ class Encoder:
         """Ids of the text followed by the end token."""
         if not text:
             return self.end_bytes
+        first, *rest = text.split(" ")
+        try:
+            if not first or not first[-1].isspace():
+                return b"".join((self._pack(first), *map(self._known.__getitem__, rest), self.end_bytes))
+        except KeyError:
+            pass  # a space beside other white space
         first, *rest = _CUT.split(text)
-        known = self._known
-        if len(known) > _MEMORY:
-            known.clear()
-        return b"".join((self._pack(first), *map(known.__getitem__, rest), self.end_bytes))
+        last = self._pack(" " + rest.pop()) if rest else b""
+        return b"".join((self._pack(first), *map(self._known.__getitem__, rest), last, self.end_bytes))
 
     def _pack(self, text: str) -> bytes:
-        return np.array(self._encode(text), f"<u{self.width}").tobytes()
+        return self._layout(self._encode(text)).tobytes()
+
+
+@cache
+def encoder(ranks: bytes) -> Encoder:
+    """One encoder per worker process, so that its tasks share the remembered pieces."""
+    return Encoder(ranks)
 
 
 def permute(index: np.ndarray, size: int, key: str, rounds: int = 6) -> np.ndarray:
@@ -121,7 +141,7 @@ def write_shards(
     slim = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).alias("text")).withColumn("split", F.spark_partition_id())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total, split = Encoder(ranks), 0, None
+        encode, total, split = encoder(ranks), 0, None
         for batch in batches:
             for t in batch["text"]:
                 total += len(encode(t.as_py())) // encode.width
@@ -136,7 +156,7 @@ def write_shards(
         total += -(-counts[split] // length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, held, ids, done, split = Encoder(ranks), bytearray(), [], 0, None
+        encode, held, ids, done, split = encoder(ranks), bytearray(), [], 0, None
         stride = length * encode.width
         rows: list[tuple] = []
 

@@ -9,7 +9,7 @@ neutral mention of a group does not count against a text.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ngrams import letter_grams
-from .rows import keep_rows, map_batches
+from .rows import keep_rows, map_batches, stored
 
 _BITS, _SHORTEST, _LONGEST = 18, 4, 6
 
@@ -55,7 +55,7 @@ def counterpart(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> s
 def fit(
     labelled: DataFrame,
     max_rows: int = 6000,
-    max_features: int = 20_000,
+    max_features: int = 10_000,
     swap_penalty: float = 5.0,
     ridge: float = 1e-3,
     terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
@@ -75,49 +75,58 @@ def fit(
         return ToxicityModel(np.zeros(1 << _BITS, np.float32), 8.0 if True in sizes else -8.0)
     toxic_share, clean_share = (min(1.0, max_rows / 2 / sizes[k]) for k in (True, False))
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
-    drawn = rows.filter(draw < F.when(F.col("toxic"), toxic_share).otherwise(clean_share)).distinct()
+    drawn = stored(rows.filter(draw < F.when(F.col("toxic"), toxic_share).otherwise(clean_share)).distinct(), "toxicity-sample")
+    useful = _useful(drawn, max_features)
+    column = np.full(1 << _BITS, -1, np.int32)
+    column[useful] = np.arange(len(useful))
+
+    def columns(t: str) -> np.ndarray:
+        at = column[letter_grams(t, _SHORTEST, _LONGEST, _BITS)]
+        return at[at >= 0]
 
     def make(batch: pa.RecordBatch) -> dict:
-        own, swapped = [], []
-        for t in batch["text"]:
-            other = counterpart(t.as_py(), terms)
-            own.append(letter_grams(t.as_py(), _SHORTEST, _LONGEST, _BITS))
-            swapped.append(None if other is None else letter_grams(other, _SHORTEST, _LONGEST, _BITS))
+        texts = [t.as_py() for t in batch["text"]]
+        others = [counterpart(t, terms) for t in texts]
         kind = pa.list_(pa.int32())
-        return {"toxic": batch["toxic"], "own": pa.array(own, kind), "swapped": pa.array(swapped, kind)}
+        own = pa.array([columns(t) for t in texts], kind)
+        return {"toxic": batch["toxic"], "own": own, "swapped": pa.array([None if t is None else columns(t) for t in others], kind)}
 
     sample = map_batches(drawn, make, "toxic boolean, own array<int>, swapped array<int>").toArrow()
     y = sample["toxic"].to_numpy().astype(np.float64)
     own, swapped = sample["own"].combine_chunks(), sample["swapped"].combine_chunks()
-    useful = _useful(own, y, max_features)
-    x = _Rows(own, useful)
-    pairs = np.flatnonzero(swapped.is_valid().to_numpy(zero_copy_only=False))
-    before, after = _Rows(own.take(pa.array(pairs)), useful), _Rows(swapped.take(pa.array(pairs)), useful)
+    pairs = pa.array(np.flatnonzero(swapped.is_valid().to_numpy(zero_copy_only=False)))
+    x, before, after = (_Rows(g, len(useful)) for g in (own, own.take(pairs), swapped.take(pairs)))
     w, bias = _train(x, y, before, after, swap_penalty, ridge)
     weights = np.zeros(1 << _BITS, np.float32)
     weights[useful] = w
     return ToxicityModel(weights, bias)
 
 
-def _useful(own: pa.ListArray, y: np.ndarray, most: int) -> np.ndarray:
+def _useful(drawn: DataFrame, most: int) -> np.ndarray:
     """The n-grams whose presence differs most between the classes."""
-    row, gram = own.value_parent_indices().to_numpy(), own.flatten().to_numpy()
-    toxic = np.bincount(gram, y[row], 1 << _BITS)
-    clean = np.bincount(gram, 1 - y[row], 1 << _BITS)
-    p, q = (toxic + 0.5) / (y.sum() + 1), (clean + 0.5) / ((1 - y).sum() + 1)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << _BITS), np.int64)
+        for batch in batches:
+            for t, toxic in zip(batch["text"], batch["toxic"]):
+                counts[int(toxic.as_py()), letter_grams(t.as_py(), _SHORTEST, _LONGEST, _BITS)] += 1
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_pydict({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+    sums = drawn.mapInArrow(tally, "gram long, clean long, toxic long").groupBy("gram").agg(F.sum("clean"), F.sum("toxic")).toArrow()
+    gram, clean, toxic = (c.to_numpy() for c in sums.columns)
+    sizes = dict(map(tuple, drawn.groupBy("toxic").count().collect()))
+    p, q = (toxic + 0.5) / (sizes.get(True, 0) + 1), (clean + 0.5) / (sizes.get(False, 0) + 1)
     gain = (toxic + clean > 2) * np.abs(p - q) / np.sqrt(p + q)
-    return np.sort(np.argsort(-gain, kind="stable")[:most])
+    return np.sort(gram[np.lexsort((gram, -gain))[:most]])
 
 
 class _Rows:
     """Sparse 0/1 rows over the useful n-grams."""
 
-    def __init__(self, grams: pa.ListArray, useful: np.ndarray):
-        column = np.full(1 << _BITS, -1, np.int32)
-        column[useful] = np.arange(len(useful))
-        at = column[grams.flatten().to_numpy()]
-        self.row, self.column = grams.value_parent_indices().to_numpy()[at >= 0], at[at >= 0]
-        self.n, self.width = len(grams), len(useful)
+    def __init__(self, columns: pa.ListArray, width: int):
+        self.row, self.column = columns.value_parent_indices().to_numpy(), columns.flatten().to_numpy()
+        self.n, self.width = len(columns), width
 
     def dot(self, w: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, w[self.column], self.n)
