@@ -1,12 +1,14 @@
 """Web archives: writing pages as WARC records and reading chosen records back.
 
-Writing yields an index first: file, offset, length, URL and digest of every
+Each record is a gzip member of its own, so it can be read alone.  Writing
+yields an index first: file, offset, length, URL and digest of every
 record.  Readers choose records in the index and fetch only their bytes,
 with neighbouring ranges joined into one read.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -66,8 +68,8 @@ def write(pages: DataFrame, least_shared: int = 100, out: str | None = None, pag
             rows = []
             for page, address, data, digest, refers_to in zip(*(batch[c] for c in ("page", "url", "payload", "digest", "refers_to"))):
                 if target is None:
-                    target = open_target(folder, f"pages-{uuid.uuid4().hex}.warc")
-                record = _record(page.as_py(), address.as_py(), data.as_py(), digest.as_py(), refers_to.as_py())
+                    target = open_target(folder, f"pages-{uuid.uuid4().hex}.warc.gz")
+                record = gzip.compress(_record(page.as_py(), address.as_py(), data.as_py(), digest.as_py(), refers_to.as_py()), mtime=0)
                 target.write(record)
                 rows.append((target.path, offset, len(record), address.as_py(), digest.as_py()))
                 offset += len(record)
@@ -107,7 +109,7 @@ def read(index: DataFrame) -> DataFrame:
 
 
 def _parse(url: str | None, data: bytes) -> tuple:
-    head, _, rest = data.partition(b"\r\n\r\n")
+    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha256:")
     payload = None if kind == "revisit" else rest[: int(fields["Content-Length"])]
