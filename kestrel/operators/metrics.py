@@ -35,7 +35,8 @@ def exact_auc(df: DataFrame, score: str, label: str, groups: Sequence[str] = ())
     keys = groups or ["_all"]
     cum = running_total(keyed, keys, "_s", "_q", "_c")
     agg = cum.groupBy(*keys).agg(
-        F.sum(F.col("_p") * (2 * F.col("_c") - F.col("_q"))).alias("_num"),
+        # Decimals: the number of pairs outgrows 64 bits at a few billion rows.
+        F.sum(F.col("_p").cast("decimal(19,0)") * (2 * F.col("_c") - F.col("_q")).cast("decimal(19,0)")).alias("_num"),
         F.sum("_p").alias("n_pos"),
         F.sum("_q").alias("n_neg"),
     )

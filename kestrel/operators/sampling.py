@@ -53,12 +53,11 @@ def resample(df: DataFrame, n: int, seed: int, draw_col: str = "draw") -> DataFr
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
     rows = rows.withColumn("_h", F.xxhash64(*cols))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    g = F.pmod(F.col("_h"), F.lit(parts))
+    g = F.shiftright(F.col("_h"), 54)  # the top bits: buckets in hash order, as many on any layout
     rows = rows.withColumn("_g", F.lit(0))
     placed = running_total(rows, ["_g"], ["_h", *cols], "_w", "_end", bucket=g.cast("int"))
     placed = placed.withColumn("_start", F.col("_end") - F.col("_w")).drop("_end", "_g")
-    # The bucketed total above orders buckets by hash residue, then by hash
-    # within a bucket: a fixed total order of distinct rows.
+    # Distinct rows lie in order of their hash, whatever the number of partitions.
     placed = placed.persist()
     total = placed.agg(F.sum("_w")).first()[0] or 0
     if n == 0:

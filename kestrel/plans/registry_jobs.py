@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import registry as R
 from ..sources import files
+from ..streaming.runner import read_or_empty
 from ..workspace import fresh_dir, read_table
 
 SURVIVAL_MODEL = "passenger_survival_rf"
@@ -116,9 +117,11 @@ def versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Tidy run rows, appended to a run results table and read back."""
+    """Tidy rows of the runs that a run results table lacks, appended to it; the whole table."""
     out = out or os.path.join(fresh_dir(spark, "runs"), "run_results")
-    files.write_parquet(R.run_results(_runs(spark, folder)), out, mode="append")
+    runs = R.run_results(_runs(spark, folder))
+    new = runs.join(read_or_empty(spark, out, runs.schema).select("run_id"), "run_id", "left_anti").select(runs.columns)
+    files.write_parquet(new, out, mode="append")
     return spark.read.parquet(out)
 
 

@@ -73,3 +73,30 @@ def test_resample_draws_exactly_n_repeatably(spark):
     c = resample(df, 500, seed=12).collect()
     assert sorted(map(tuple, a)) != sorted(map(tuple, c))
     assert resample(df, 0, seed=1).count() == 0
+
+
+def test_draws_do_not_depend_on_the_number_of_partitions(spark):
+    from kestrel.operators.sampling import resample
+
+    rows = spark.createDataFrame([(i, f"v{i % 7}") for i in range(300)], "a long, b string")
+    before, drawn = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in ("3", "8", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            drawn.append(sorted(map(tuple, resample(rows, 100, 5).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(drawn[0]) == 100 and drawn[0] == drawn[1] == drawn[2]
+
+
+def test_auc_of_a_single_score_shared_by_billions_of_pairs(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators import metrics
+
+    # Stands in for counts of four billion rows of each label at one score.
+    many = 4_000_000_000
+    monkeypatch.setattr(metrics.F, "count", lambda column: F.coalesce(F.sum(F.when(F.lit(column).isNotNull(), F.lit(many))), F.lit(0)))
+    scored = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1)], "s double, y int")
+    row = metrics.exact_auc(scored, "s", "y").first()
+    assert row["auc"] == 0.75 and row["n_pos"] == 2 * many

@@ -50,3 +50,11 @@ def test_versions_number_finished_runs_and_carry_stage(spark):
     assert bad["r9"] == "unknown_run"
     assert bad["r2"] == "not_finished"
     assert "r1" not in bad
+
+
+def test_run_results_appends_only_new_runs(spark, tiny, tmp_path):
+    from kestrel.plans import registry_jobs
+
+    out = str(tmp_path / "results")
+    first = registry_jobs.run_results(spark, tiny, out).count()
+    assert first > 0 and registry_jobs.run_results(spark, tiny, out).count() == first
