@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 from array import array
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,69 +23,33 @@ from pyspark.sql import functions as F
 
 from ..workspace import fresh_dir
 from .files import open_target
-from .rows import partitions
+from .rows import partitions, stored
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_MEMORY = 600_000
-
-
-class _Pieces(dict):
-    """Packed ids of text pieces, made when first asked for.
-
-    Only pieces that start and end with a visible character are remembered.
-    """
-
-    def __init__(self, pack):
-        self._pack = pack
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise KeyError(piece)
-        packed = self._pack(" " + piece)
-        if len(self) < _MEMORY:
-            self[piece] = packed
-        return packed
+SEQUENCE = "split int, number long, n_tokens int, doc_ids array<long>, tokens binary"
 
 
 class Encoder:
     """Text to token ids as little-endian integers of ``width`` bytes.
 
-    ``ranks`` holds a line per token: its bytes in base 64 and its id.  A
-    space between two visible characters always starts a token of its own, so
-    the text is cut there and the ids of each piece are remembered.
+    ``ranks`` holds a line per token: its bytes in base 64 and its id.
     """
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.end = max(table.values()) + 1
         self.width = 2 if self.end < 1 << 16 else 4
-        self._layout = partial(array, "H" if self.width == 2 else "I")
+        self._layout = "H" if self.width == 2 else "I"
         self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        self._known = _Pieces(self._pack)
-        self.end_bytes = self.end.to_bytes(self.width, "little")
 
     def __call__(self, text: str | None) -> bytes:
         """Ids of the text followed by the end token."""
-        if not text:
-            return self.end_bytes
-        first, *rest = text.split(" ")
-        try:
-            if not first or not first[-1].isspace():
-                return b"".join((self._pack(first), *map(self._known.__getitem__, rest), self.end_bytes))
-        except KeyError:
-            pass  # a space beside other white space
-        first, *rest = _CUT.split(text)
-        last = self._pack(" " + rest.pop()) if rest else b""
-        return b"".join((self._pack(first), *map(self._known.__getitem__, rest), last, self.end_bytes))
-
-    def _pack(self, text: str) -> bytes:
-        return self._layout(self._encode(text)).tobytes()
+        return array(self._layout, [*self._encode(text or ""), self.end]).tobytes()
 
 
 @cache
 def encoder(ranks: bytes) -> Encoder:
-    """One encoder per worker process, so that its tasks share the remembered pieces."""
+    """One encoder per worker process."""
     return Encoder(ranks)
 
 
@@ -114,6 +77,19 @@ def permute(index: np.ndarray, size: int, key: str, rounds: int = 6) -> np.ndarr
     return out.astype(np.int64)
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Sequences as an Arrow batch with the columns of ``SEQUENCE``."""
+    split, number, n_tokens, doc_ids, tokens = zip(*rows)
+    columns = {
+        "split": pa.array(split, pa.int32()),
+        "number": pa.array(number, pa.int64()),
+        "n_tokens": pa.array(n_tokens, pa.int32()),
+        "doc_ids": pa.array(doc_ids, pa.list_(pa.int64())),
+        "tokens": pa.array(tokens, pa.binary()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def write_shards(
     docs: DataFrame,
     ranks_file: str,
@@ -130,86 +106,69 @@ def write_shards(
     ``offset`` (byte offset in it), ``n_tokens`` (without padding), ``sha256``
     of the sequence's bytes, and ``doc_ids`` of the documents in it.
 
-    ``docs`` must be read straight from files: it is read twice, first to count
-    each input split's tokens and so number the sequences without gaps, and
-    then to write them.  A split whose tokens differ the second time is an
-    error.  Each split's last sequence is padded with end tokens.  Null and
-    empty texts are a single end token; no documents make no shard.
+    Every text is tokenised once.  The sequences are written to a table,
+    packed, because the permutation needs their number; then they are dealt to
+    their shards.  Each input split's last sequence is padded with end tokens.
+    Null and empty texts are a single end token; no documents make no shard.
     """
     spark = docs.sparkSession
     ranks = b"\n".join(r.value.encode() for r in spark.read.text(ranks_file).toLocalIterator())
-    slim = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).alias("text")).withColumn("split", F.spark_partition_id())
+    slim = docs.select(F.spark_partition_id().alias("split"), F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total, split = encoder(ranks), 0, None
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, pack = encoder(ranks), pa.Codec("zstd", compression_level=3).compress
+        stride, held, ids, done = length * encode.width, bytearray(), [], 0
         for batch in batches:
-            for t in batch["text"]:
-                total += len(encode(t.as_py())) // encode.width
-            split = batch["split"][0].as_py() if batch.num_rows else split
-        if total:
-            yield pa.RecordBatch.from_pydict({"split": pa.array([split], pa.int32()), "tokens": [total]})
+            rows = []
+            for split, i, t in zip(*(batch[name].to_pylist() for name in ("split", "id", "text"))):
+                held += encode(t)
+                ids.append(i)
+                whole = len(held) - len(held) % stride
+                for at in range(0, whole, stride):
+                    rows.append((split, done, length, ids, pack(held[at : at + stride], asbytes=True)))
+                    done += 1
+                    ids = [i] if at + stride < len(held) else []
+                del held[:whole]
+            if rows:
+                yield _batch(rows)
+        if held:
+            n = len(held) // encode.width
+            tokens = bytes(held) + encode.end.to_bytes(encode.width, "little") * (length - n)
+            yield _batch([(split, done, n, ids, pack(tokens, asbytes=True))])
 
-    counts = dict(map(tuple, slim.mapInArrow(count, "split int, tokens long").collect()))
+    sequences = stored(slim.mapInArrow(cut, SEQUENCE), "token-sequences")
     first, total = {}, 0
-    for split in sorted(counts):
+    for split, n in sorted(sequences.groupBy("split").count().collect()):
         first[split] = total
-        total += -(-counts[split] // length)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, held, ids, done, split = encoder(ranks), bytearray(), [], 0, None
-        stride = length * encode.width
-        rows: list[tuple] = []
-
-        def flush() -> pa.RecordBatch:
-            slots = permute(first[split] + np.arange(done - len(rows), done), total, key)
-            tokens, n, docs_in = zip(*rows)
-            rows.clear()
-            return pa.RecordBatch.from_pydict({"slot": slots, "n_tokens": pa.array(n, pa.int32()), "doc_ids": pa.array(docs_in, pa.list_(pa.int64())), "tokens": pa.array(tokens, pa.binary())})
+        total += n
 
-        seen = 0
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, t, split in zip(batch["id"], batch["text"], batch["split"].to_pylist()):
-                new = encode(t.as_py())
-                seen += len(new) // encode.width
-                held += new
-                ids.append(i.as_py())
-                while len(held) >= stride:
-                    rows.append((bytes(held[:stride]), length, ids))
-                    done += 1
-                    del held[:stride]
-                    ids = ids[-1:] if held else []
-                    if len(rows) == 1024:
-                        yield flush()
-        if held:
-            n = len(held) // encode.width
-            rows.append((bytes(held) + encode.end_bytes * (length - n), n, ids))
-            done += 1
-        if seen != counts.get(split, 0):
-            raise RuntimeError("the documents changed between counting and writing")
-        if rows:
-            yield flush()
-
-    sequences = slim.mapInArrow(cut, "slot long, n_tokens int, doc_ids array<long>, tokens binary")
+            index = np.array([first[split] for split in batch["split"].to_pylist()], np.int64) + batch["number"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(permute(index, total, key)), *batch.columns[2:]], ["slot", *batch.schema.names[2:]])
+
+    placed = sequences.mapInArrow(place, "slot long, n_tokens int, doc_ids array<long>, tokens binary")
+    stride = length * encoder(ranks).width
     shards = -(-total // shard_sequences)
     folder = out or fresh_dir(spark, "token-shards")
     ordered = (
-        sequences.withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
+        placed.withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
         .repartition(max(1, min(shards, 4 * partitions(spark))), "shard")
         .sortWithinPartitions("slot")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, target = None, None
+        shard, target, unpack = None, None, pa.Codec("zstd").decompress
         for batch in batches:
             names, offsets, digests = [], [], []
             for slot, at, tokens in zip(batch["slot"].to_pylist(), batch["shard"].to_pylist(), batch["tokens"]):
-                data = tokens.as_py()
+                data = unpack(tokens.as_buffer(), stride, asbytes=True)
                 if at != shard:
                     if target:
                         target.commit()
                     shard, target = at, open_target(folder, f"shard-{at:06d}.bin")
                 names.append(target.path)
-                offsets.append(slot % shard_sequences * len(data))
+                offsets.append(slot % shard_sequences * stride)
                 digests.append(hashlib.sha256(data).hexdigest())
                 target.write(data)
             columns = {"slot": batch["slot"], "shard": names, "offset": pa.array(offsets, pa.int64()), "n_tokens": batch["n_tokens"], "sha256": digests, "doc_ids": batch["doc_ids"]}

@@ -19,7 +19,7 @@ def encoder():
 
 @settings(deadline=None, max_examples=300)
 @given(st.text(st.sampled_from("ab'sD 1.\n\t \u0085é漢\x1c-")))
-def test_remembered_pieces_give_the_tokenizers_ids(encoder, text):
+def test_encoder_gives_the_tokenizers_ids_and_an_end_token(encoder, text):
     ids = np.frombuffer(encoder(text), "<u2").tolist()
     assert ids == [*encoder._encode(text), encoder.end]
 
