@@ -1,8 +1,8 @@
 """Streaming jobs over the scoring-request log.
 
-Retries are removed with Spark's stateful ``dropDuplicates`` on request_id:
-the state store holds one key per request, spread over the shuffle
-partitions, and each micro-batch touches only its own keys.  Outputs are
+A retried request counts as its earliest received delivery.  Micro-batches are
+not sorted inside, so the earliest delivery is chosen per micro-batch and then
+compared with the ids of earlier ones, which are kept as a table.  Outputs are
 file sinks or epoch-keyed writes, both exactly-once with the checkpoint.
 """
 
@@ -36,80 +36,91 @@ def score_request_stream(
     """Score arriving requests with one model version fixed for the run.
 
     Two queries share the source: every invalid input row goes to
-    ``out/quarantine``; the first delivery of each request_id, when valid,
+    ``out/quarantine``; the earliest delivery of each request_id, when valid,
     is prepared like the batch scorer (Age from the training mean, missing
-    Embarked as the default port) and scored into ``out/scored``.
+    Embarked as the default port) and scored into ``out/scored``.  Requests
+    arrive in received_at order, so an id seen in an earlier micro-batch is a
+    retry.
     """
-    quarantine, scored = os.path.join(out, "quarantine"), os.path.join(out, "scored")
+    quarantine, scored, ids = (os.path.join(out, p) for p in ("quarantine", "scored", "ids"))
     src = stream_table(spark, folder, "score_requests", max_files)
     bad = Q.parse_requests(src, ("request_id", "client_id", "received_at")).filter(~F.col("valid"))
     run_to_end(
         bad.select("request_id", "client_id", "received_at", "reason").writeStream.format("parquet").option("path", quarantine),
         os.path.join(out, "checkpoint_quarantine"),
     )
-    first = src.dropDuplicates(["request_id"])
-    good = Q.parse_requests(first, ("request_id", "received_at")).filter("valid")
-    fill = F.lit(age_mean).cast("double")
-    good = good.withColumn("Age", F.coalesce(prep.clean_double("Age"), fill))
-    good = prep.fill_category(good, "Embarked", PROFILE.embarked_fill)
-    out_rows = ML.score(model, good).select(
-        "request_id", "prediction", F.lit(version).cast("int").alias("model_version")
-    )
-    run_to_end(
-        out_rows.writeStream.format("parquet").option("path", scored), os.path.join(out, "checkpoint_scored")
-    )
+
+    def body(mb: DataFrame, epoch: int) -> None:
+        seen = read_or_empty(spark, ids, IDS).filter(F.col("_epoch") < epoch).select(F.col("request_id").alias("_seen"))
+        first = Q.deduplicate_requests(mb, ("payload",)).join(seen, F.col("request_id").eqNullSafe(F.col("_seen")), "left_anti")
+        good = Q.parse_requests(first).filter("valid")
+        good = good.withColumn("Age", F.coalesce(prep.clean_double("Age"), F.lit(age_mean).cast("double")))
+        good = prep.fill_category(good, "Embarked", PROFILE.embarked_fill)
+        rows = ML.score(model, good).select("request_id", "prediction", F.lit(version).cast("int").alias("model_version"))
+        write_epoch(rows, scored, epoch)
+        write_epoch(mb.select("request_id").distinct(), ids, epoch)
+
+    run_batches(src, body, os.path.join(out, "checkpoint_scored"))
     return scored, quarantine
 
 
+IDS = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("_epoch", T.LongType())])
+SCORED = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("model_version", T.IntegerType()),
+    ]
+)
 WINDOWS = T.StructType(
     [
         T.StructField("client_id", T.StringType()),
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("n_requests", T.LongType()),
         T.StructField("n_invalid", T.LongType()),
+    ]
+)
+ON_TIME = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("valid", T.BooleanType()),
         T.StructField("_epoch", T.LongType()),
     ]
 )
-HIGH = T.StructType([T.StructField("high", T.TimestampNTZType()), T.StructField("_epoch", T.LongType())])
 
 MAX_LAG = "INTERVAL 2 HOURS"
 
 
-def request_volume_windows(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> str:
+def request_volume_windows(
+    spark: SparkSession, folder: str, out: str, final: bool = False, max_files: int | None = None
+) -> str:
     """Hourly request counts per client on the client clock, closed windows only.
 
     A row counts when it was received at most two hours after it was sent;
-    each request counts once (its first delivery).  Per epoch, partial
-    counts per (client, window) and the greatest received_at are written.
-    A window [h, h+1h) is closed once a request received after h+3h was
-    seen, since no on-time row of it can come later; closed windows are
-    summed over epochs and appended once.  At the end of the input the
-    remaining windows are closed too.
+    each request counts once, as its earliest such delivery.  A window
+    [h, h+1h) is closed once a request received after h+3h was seen, since no
+    on-time row of it can come later.  Each run appends the windows that closed
+    and never revises one; windows still open wait for the next run, unless
+    ``final`` says that no input will follow.
     """
-    partials, highs, windows = (os.path.join(out, p) for p in ("partials", "highs", "windows"))
+    on_time, windows = os.path.join(out, "on_time"), os.path.join(out, "windows")
     src = stream_table(spark, folder, "score_requests", max_files)
-    on_time = src.filter(F.col("received_at") <= F.col("sent_at") + F.expr(MAX_LAG))
-    first = Q.payload_checks(Q.with_variant(on_time.dropDuplicates(["request_id"])))
-
-    def emit(end_of_input: bool) -> None:
-        done = read_or_empty(spark, windows, WINDOWS).select("client_id", "window_start")
-        p = read_or_empty(spark, partials, WINDOWS).join(done, ["client_id", "window_start"], "left_anti")
-        if not end_of_input:
-            high = read_or_empty(spark, highs, HIGH).agg(F.max("high")).scalar()
-            p = p.filter(F.col("window_start") + F.expr("INTERVAL 3 HOURS") < high)
-        closed = p.groupBy("client_id", "window_start").agg(
-            F.sum("n_requests").alias("n_requests"), F.sum("n_invalid").alias("n_invalid")
-        )
-        closed.write.mode("append").parquet(windows)
-
-    def body(mb: DataFrame, epoch: int) -> None:
-        counts = mb.groupBy("client_id", F.date_trunc("hour", "sent_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n_requests"), F.count(F.when(~F.col("valid"), 1)).alias("n_invalid")
-        )
-        write_epoch(counts, partials, epoch)
-        write_epoch(mb.agg(F.max("received_at").alias("high")), highs, epoch)
-        emit(False)
-
-    run_batches(first.select("client_id", "sent_at", "received_at", "valid"), body, os.path.join(out, "checkpoint"))
-    emit(True)
+    kept = Q.payload_checks(Q.with_variant(src.filter(F.col("received_at") <= F.col("sent_at") + F.expr(MAX_LAG))))
+    columns = [c for c in ON_TIME.names if c != "_epoch"]
+    run_batches(kept.select(*columns), lambda mb, epoch: write_epoch(mb, on_time, epoch), os.path.join(out, "checkpoint"))
+
+    rows = read_or_empty(spark, on_time, ON_TIME)
+    first = Q.deduplicate_requests(rows, ("client_id", "sent_at", "valid"))
+    counts = first.groupBy("client_id", F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(~F.col("valid")).alias("n_invalid")
+    )
+    if not final:
+        high = rows.agg(F.max("received_at")).scalar()
+        counts = counts.filter(F.col("window_start") + F.expr("INTERVAL 3 HOURS") < high)
+    done = read_or_empty(spark, windows, WINDOWS)
+    same = [counts[c].eqNullSafe(done[c]) for c in ("client_id", "window_start")]
+    counts.join(done, same, "left_anti").write.mode("append").parquet(windows)
     return windows

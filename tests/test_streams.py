@@ -1,11 +1,13 @@
 """Streaming jobs: final outputs against brute-force batch answers, and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import duckdb
 import pytest
 
+from kestrel import schemas
 from kestrel.operators import drift
 from kestrel.plans import stream_jobs
 from kestrel.streaming import batches as SB
@@ -32,7 +34,7 @@ def as_key(row):
 
 def test_ingest_matches_distinct_on_time_rows_and_restarts(spark, tiny):
     out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
-    first = stream_jobs.ingest_passenger_batches(spark, tiny, out)
+    first = stream_jobs.ingest_passenger_batches(spark, tiny, out, final=True)
     rows = [as_key(r) for r in first.collect()]
     assert len(rows) == len(set(rows))
     expect = {as_key(r) for r in duckdb.sql(f"select distinct * from ({on_time_sql(tiny)})").fetchall()}
@@ -42,13 +44,13 @@ def test_ingest_matches_distinct_on_time_rows_and_restarts(spark, tiny):
     every = {as_key(r) for r in duckdb.sql(f"select distinct * from '{table(tiny, 'passenger_batches')}'").fetchall()}
     assert not (late & got)
     assert late | got == every
-    again = stream_jobs.ingest_passenger_batches(spark, tiny, out)
+    again = stream_jobs.ingest_passenger_batches(spark, tiny, out, final=True)
     assert again.count() == len(rows)
 
 
 def test_drift_monitor_equals_batch_reports_on_on_time_rows(spark, tiny):
     out = tempfile.mkdtemp(prefix="monitor-", dir="/tmp")
-    got = {(r["batch_id"], r["feature"]): r for r in stream_jobs.drift_monitor_stream(spark, tiny, out).collect()}
+    got = {(r["batch_id"], r["feature"]): r for r in stream_jobs.drift_monitor_stream(spark, tiny, out, final=True).collect()}
     on_time = spark.createDataFrame(duckdb.sql(f"select batch_id, Age, Fare from ({on_time_sql(tiny)})").df())
     base = read_table(spark, tiny, "passengers")
     expect = {(r["batch_id"], r["feature"]): r for r in drift.drift_report_groups(base, on_time, ["batch_id"]).collect()}
@@ -58,13 +60,13 @@ def test_drift_monitor_equals_batch_reports_on_on_time_rows(spark, tiny):
         assert (g["n_ref"], g["n_new"], g["drifted"]) == (e["n_ref"], e["n_new"], e["drifted"])
         assert g["statistic"] == pytest.approx(e["statistic"], abs=1e-12)
         assert g["p_value"] == pytest.approx(e["p_value"], rel=1e-9)
-    assert stream_jobs.drift_monitor_stream(spark, tiny, out).count() == len(got)
+    assert stream_jobs.drift_monitor_stream(spark, tiny, out, final=True).count() == len(got)
 
 
 def test_request_windows_match_sql_and_restart(spark, tiny):
     out = tempfile.mkdtemp(prefix="windows-", dir="/tmp")
     got = {(r["client_id"], r["window_start"].replace(tzinfo=None)): (r["n_requests"], r["n_invalid"])
-           for r in stream_jobs.request_volume_windows(spark, tiny, out).collect()}
+           for r in stream_jobs.request_volume_windows(spark, tiny, out, final=True).collect()}
     src = table(tiny, "score_requests")
     firsts = duckdb.sql(f"""
         select request_id, arg_min(client_id, received_at) as client_id, arg_min(sent_at, received_at) as sent_at
@@ -76,7 +78,7 @@ def test_request_windows_match_sql_and_restart(spark, tiny):
         counts[key] = counts.get(key, 0) + 1
     assert {k: v[0] for k, v in got.items()} == counts
     assert all(0 <= inv <= n for n, inv in got.values())
-    assert stream_jobs.request_volume_windows(spark, tiny, out).count() == len(got)
+    assert stream_jobs.request_volume_windows(spark, tiny, out, final=True).count() == len(got)
 
 
 def test_idx_stream_equals_batch_preparation_and_restarts(spark, tiny):
@@ -93,3 +95,49 @@ def test_idx_stream_equals_batch_preparation_and_restarts(spark, tiny):
     expect_bad = {r["pair"] for r in digit_jobs.validate_idx_files(spark, tiny).filter("NOT valid AND reason <> 'missing_partner'").collect()}
     assert bad == expect_bad
     assert stream_jobs.ingest_new_idx_files(spark, tiny, out).count() == len(keys)
+
+
+START = dt.datetime(2026, 3, 1, 10)
+
+
+def deliver(spark, folder, name, rows):
+    """Add one file with ``rows`` (made up for the test) to a table that is a folder."""
+    schema = schemas.TABLE_SCHEMAS[name]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table(folder, name))
+
+
+def passenger(batch, minute, number, age):
+    return (batch, START + dt.timedelta(minutes=minute), number, None, 3, "Doe, Mr. A", "male", age, 0, 0, "1", 7.0, None, "S")
+
+
+def test_batches_split_by_a_stop_equal_one_run(spark, tmp_path, tiny):
+    """The second file holds the first arrival of batch 1, which makes a row of the first file late."""
+    parts, out = str(tmp_path / "parts"), str(tmp_path / "out")
+    read_table(spark, tiny, "passengers").write.parquet(table(parts, "passengers"))
+    deliver(spark, parts, "passenger_batches", [passenger(1, 30, 1, 20.0), passenger(1, 70, 2, 30.0)])
+    assert stream_jobs.ingest_passenger_batches(spark, parts, out + "/a").count() == 0
+    assert stream_jobs.drift_monitor_stream(spark, parts, out + "/b").count() == 0
+    deliver(spark, parts, "passenger_batches", [passenger(1, 0, 3, 40.0), passenger(1, 0, 3, 40.0), passenger(2, 500, 4, 50.0)])
+    clean = stream_jobs.ingest_passenger_batches(spark, parts, out + "/a")
+    assert sorted(r["PassengerId"] for r in clean.collect()) == [1, 3]
+    assert [r["PassengerId"] for r in stream_jobs.late_passenger_rows(spark, out + "/a").collect()] == [2]
+    reports = stream_jobs.drift_monitor_stream(spark, parts, out + "/b").filter("feature = 'Age'").collect()
+    assert [(r["batch_id"], r["n_new"]) for r in reports] == [(1, 3)]
+    last = stream_jobs.ingest_passenger_batches(spark, parts, out + "/a", final=True)
+    assert sorted(r["PassengerId"] for r in last.collect()) == [1, 3, 4]
+
+
+def test_windows_split_by_a_stop_equal_one_run(spark, tmp_path):
+    """Request 1 is delivered three times; its earliest delivery, with a bad payload, counts."""
+    parts, out = str(tmp_path / "parts"), str(tmp_path / "out")
+
+    def request(number, minute, payload="[]", client="c"):
+        return (number, client, START, START + dt.timedelta(minutes=minute), payload)
+
+    good = '{"PassengerId": 1, "Age": 3.0, "Age": 4.0, "SibSp": 0, "Parch": 0, "Fare": 1.5, "FamilySize": 1, "IsAlone": 1, "Sex": "male", "Embarked": "S", "Title": "Mr"}'
+    deliver(spark, parts, "score_requests", [request(1, 9, good), request(1, 5), request(2, 6, good, None)])
+    assert stream_jobs.request_volume_windows(spark, parts, out).count() == 0
+    deliver(spark, parts, "score_requests", [request(1, 20, good), request(3, 30, good), request(4, 121, good)])
+    got = stream_jobs.request_volume_windows(spark, parts, out, final=True)
+    assert {(r["client_id"], r["n_requests"], r["n_invalid"]) for r in got.collect()} == {("c", 2, 1), (None, 1, 0)}
+    assert stream_jobs.request_volume_windows(spark, parts, out, final=True).count() == 2
