@@ -80,8 +80,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents, with a quarter of them held out."""
-    marks = labels.filter(_fold(4) != 2).select(F.col("doc_id").alias("_id"), "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id")))
+    return toxicity.fit(toxicity.label_texts(docs, labels.filter(_fold(4) != 2)))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,22 @@ def counterpart(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> s
     return swapped if n else None
 
 
+def label_texts(docs: DataFrame, marks: DataFrame, most: int = 20_000, row_id: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+    """``text`` and ``toxic`` of documents that ``marks`` labels, for ``fit``.
+
+    Only about ``most`` marks of each class are used, drawn by a hash of the id, so
+    that they can be sent to every task and no text is shuffled.  Repeated marks
+    count once; marks without an id or label are left out.
+    """
+    marks = marks.select(F.col(row_id).alias("_id"), (F.col(label) > 0).alias("toxic")).dropna().distinct()
+    sizes = dict(map(tuple, marks.groupBy("toxic").count().collect()))
+    toxic_share, clean_share = (min(1.0, most / sizes.get(k, 1)) for k in (True, False))
+    draw = F.pmod(F.xxhash64(F.lit("marks"), "_id"), F.lit(1 << 20)) / (1 << 20)
+    drawn = marks.filter(draw < F.when(F.col("toxic"), toxic_share).otherwise(clean_share))
+    slim = docs.select(F.col(row_id).alias("_doc"), F.col(text).alias("text"))
+    return slim.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("text", F.col("toxic").cast("int").alias("toxic"))
+
+
 def fit(
     labelled: DataFrame,
     max_rows: int = 6000,

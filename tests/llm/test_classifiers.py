@@ -69,3 +69,13 @@ def test_toxicity_of_odd_tables(spark):
     assert [r["predicted"] for r in toxicity.predict(one_class, model, ["doc_id"]).collect()] == [0, 0]
     assert toxicity.reject(one_class, model).columns == one_class.columns
     assert toxicity.predict(one_class.limit(0), toxicity.fit(one_class.limit(0)), ["doc_id"]).count() == 0
+
+
+def test_marks_are_drawn_per_class_and_join_without_a_shuffle_of_texts(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id) as text", "'x' as toxic")
+    marks = spark.range(4000).selectExpr("id as doc_id", "cast(id % 10 = 0 as int) as toxic").union(spark.createDataFrame([(None, 1), (1, None), (0, 1)], "doc_id long, toxic int"))
+    every = toxicity.label_texts(docs, marks)
+    assert every.columns == ["text", "toxic"] and every.count() == 4000 and every.filter("toxic = 1").count() == 400
+    some = {r["toxic"]: r["count"] for r in toxicity.label_texts(docs, marks, most=500).groupBy("toxic").count().collect()}
+    assert some[1] == 400 and 400 < some[0] < 600
+    assert toxicity.label_texts(docs, marks.limit(0)).count() == 0
