@@ -20,7 +20,7 @@ from ..operators import models as ML
 from ..operators import registry as R
 from ..sources import files, idx
 from ..sources.store import ModelStore
-from ..workspace import fresh_dir, read_table
+from ..workspace import fresh_dir, read_table, table_version
 from .model_jobs import default_store
 
 PROFILE = ImageProfile()
@@ -97,7 +97,7 @@ def mean_digit_images(spark: SparkSession, folder: str) -> DataFrame:
 def trained_digit_model(spark: SparkSession, folder: str, store: ModelStore | None = None) -> str:
     """Run id of a digit model trained on ``folder``'s images, training one when the store has none."""
     store = store or default_store(spark)
-    run_id = store.latest_run("train_logistic", folder)
+    run_id = store.latest_run("train_logistic", table_version(spark, folder, "idx_files"))
     if run_id is None:
         run_id = train_digit_classifier(spark, folder, store).first()["run_id"]
     return run_id
@@ -106,7 +106,8 @@ def trained_digit_model(spark: SparkSession, folder: str, store: ModelStore | No
 def train_digit_classifier(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:
     """Fit multinomial logistic regression on 'train' images; report accuracy on 'test'."""
     store = store or default_store(spark)
-    return train_on_prepared(spark, prepare_digit_images(spark, folder), store, folder)
+    source = table_version(spark, folder, "idx_files")
+    return train_on_prepared(spark, prepare_digit_images(spark, folder), store, source)
 
 
 def train_on_prepared(
@@ -138,9 +139,9 @@ def train_on_prepared(
     )
 
 
-def _scored_test(spark: SparkSession, folder: str, store: ModelStore, run_id: str) -> DataFrame:
+def _scored_test(prepared: DataFrame, store: ModelStore, run_id: str, profile: ImageProfile = PROFILE) -> DataFrame:
     model = store.load_model(store.model_path(run_id))
-    test = prepare_digit_images(spark, folder).filter(F.col("set") == PROFILE.test_set)
+    test = prepared.filter(F.col("set") == profile.test_set)
     return ML.score(model, test, pixels="pixels")
 
 
@@ -148,15 +149,22 @@ def evaluate_digit_model(spark: SparkSession, folder: str, store: ModelStore | N
     """Accuracy and row count of a saved digit model on the test images."""
     store = store or default_store(spark)
     run_id = trained_digit_model(spark, folder, store)
+    return evaluate_on_prepared(spark, prepare_digit_images(spark, folder), store, run_id)
+
+
+def evaluate_on_prepared(
+    spark: SparkSession, prepared: DataFrame, store: ModelStore, run_id: str, profile: ImageProfile = PROFILE
+) -> DataFrame:
+    """Evaluate a saved digit model on a prepared image table; write its metrics and run record."""
     started = ML.utc_now()
-    acc = M.accuracy(_scored_test(spark, folder, store, run_id), "prediction", PROFILE.label).first()
+    acc = M.accuracy(_scored_test(prepared, store, run_id, profile), "prediction", profile.label).first()
     metrics = spark.createDataFrame(
         [("accuracy", acc["accuracy"]), ("n", float(acc["n"]))], "metric string, value double"
     )
     path = store.write_artifact(metrics, store.artifact_path(run_id, f"eval_{ML.new_run_id()[:8]}_metrics.json"))
     store.append_run(
         ML.run_record(
-            spark, ML.new_run_id(), PROFILE.experiment, "evaluate_logistic", None, run_id, "FINISHED", started,
+            spark, ML.new_run_id(), profile.experiment, "evaluate_logistic", None, run_id, "FINISHED", started,
             ML.utc_now(), None, {"model_run": run_id}, {"val_accuracy": acc["accuracy"]}, [path],
         )
     )
@@ -167,7 +175,8 @@ def digit_confusion_matrix(spark: SparkSession, folder: str, store: ModelStore |
     """Test images by actual and predicted digit for the trained digit model."""
     store = store or default_store(spark)
     run_id = trained_digit_model(spark, folder, store)
-    return M.confusion_matrix(_scored_test(spark, folder, store, run_id), PROFILE.label, "prediction")
+    scored = _scored_test(prepare_digit_images(spark, folder), store, run_id)
+    return M.confusion_matrix(scored, PROFILE.label, "prediction")
 
 
 def digit_training_iterations(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:

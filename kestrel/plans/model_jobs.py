@@ -26,7 +26,7 @@ from ..operators import requests as Q
 from ..sources import files
 from ..sources import picture as picture_io
 from ..sources.store import ModelStore
-from ..workspace import fresh_dir, read_table, stable_dir
+from ..workspace import fresh_dir, read_table, stable_dir, table_version
 from . import tabular
 
 PROFILE = TabularProfile()
@@ -92,13 +92,13 @@ def train_survival_forest(spark: SparkSession, folder: str, store: ModelStore |
     """Split, fit the survival forest, save and register it; report validation AUC."""
     store = store or default_store(spark)
     train, val = split_sides(spark, folder)
-    return train_forest_run(spark, train, val, store, folder)
+    return train_forest_run(spark, train, val, store, table_version(spark, folder, "passengers"))
 
 
 def trained_survival_run(spark: SparkSession, folder: str, store: ModelStore | None = None) -> str:
-    """Run id of a forest trained on ``folder``'s passengers, training one if the store has none."""
+    """Run id of a forest trained on ``folder``'s present passengers, training one if the store has none."""
     store = store or default_store(spark)
-    run_id = store.latest_run("train_forest", folder)
+    run_id = store.latest_run("train_forest", table_version(spark, folder, "passengers"))
     if run_id is None:
         run_id = train_survival_forest(spark, folder, store).first()["run_id"]
     return run_id

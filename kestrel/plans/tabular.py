@@ -283,13 +283,17 @@ def resample_rows(spark: SparkSession, folder: str, n: int = 200, seed: int = 42
 def synthesize_drifted_batch(
     spark: SparkSession, folder: str, n: int = 200, seed: int = 42, out: str | None = None
 ) -> DataFrame:
-    """A perturbed stand-in batch written as headered CSV and read back."""
+    """A perturbed stand-in batch, also written as headered CSV.
+
+    The returned rows come from a Parquet copy, since CSV cannot tell a blank
+    string from a missing one.
+    """
     batch = sampling.synthesize_drifted_batch(
         _passengers(spark, folder).select(*schemas.PASSENGER_COLUMNS), n, seed
     )
-    out = out or os.path.join(fresh_dir(spark, "synthetic"), "new_batch_csv")
-    files.write_csv(batch, out)
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("draw", T.LongType())] + schemas.PASSENGER_FIELDS)
-    return files.read_csv(spark, out, schema)
+    work = fresh_dir(spark, "synthetic")
+    rows = os.path.join(work, "new_batch")
+    files.write_parquet(batch, rows)
+    drawn = spark.read.parquet(rows)
+    files.write_csv(drawn, out or os.path.join(work, "new_batch_csv"))
+    return drawn

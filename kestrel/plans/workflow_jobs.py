@@ -12,13 +12,13 @@ import hashlib
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..config import ImageProfile, TabularProfile, profile as dataset_profile
 from ..operators import drift
-from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import prepare as prep
 from ..operators import registry as R
@@ -26,7 +26,8 @@ from ..operators import requests as Q
 from ..operators import sampling
 from ..sources import files
 from ..sources.store import ModelStore
-from ..workspace import fresh_dir, read_table, stable_dir
+from ..streaming.runner import read_or_empty
+from ..workspace import fresh_dir, read_table, stable_dir, table_version
 from . import digit_jobs, drift_jobs, model_jobs, tabular
 
 PROFILE = TabularProfile()
@@ -51,7 +52,8 @@ def _batch_drifted(spark: SparkSession, folder: str, batch_id: int) -> bool:
 def _retrain(spark: SparkSession, folder: str, store: ModelStore) -> tuple[str, float | None]:
     """Prepare, split, train, evaluate and register one forest on the passengers."""
     train, val = model_jobs.split_sides(spark, folder)
-    run = model_jobs.train_forest_run(spark, train, val, store, folder).first()
+    source = table_version(spark, folder, "passengers")
+    run = model_jobs.train_forest_run(spark, train, val, store, source).first()
     model_jobs.evaluate_forest_run(spark, store, run["run_id"], val, fresh_dir(spark, "evaluation"))
     return run["run_id"], run["val_auc"]
 
@@ -166,20 +168,7 @@ def export_batch_csv(spark: SparkSession, folder: str, batch_id: int | None = No
 
 # --- the resumable workflow ----------------------------------------------------------
 
-STAGE_LOG = "stage string, fingerprint string, metric double, finished_at timestamp"
-
-
-def _table_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of a table's current files: path, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()
+STAGE_LOG = "stage string, fingerprint string, metric double, finished boolean, logged_at timestamp"
 
 
 def _chain(*parts) -> str:
@@ -187,25 +176,24 @@ def _chain(*parts) -> str:
 
 
 class _StageLog:
-    """Finished stages of one workflow folder, appended as each stage ends."""
+    """Starts and ends of the stages of one workflow folder, appended as they happen."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = os.path.join(root, "stage_log")
 
-    def finished(self, stage: str, fingerprint: str) -> float | None | bool:
-        from pyspark.errors import AnalysisException
-
-        try:
-            log = self.spark.read.schema(STAGE_LOG).parquet(self.path)
-        except AnalysisException:
-            return False
-        row = log.filter((F.col("stage") == stage) & (F.col("fingerprint") == fingerprint)).first()
-        return False if row is None else (row["metric"],)
+    def last_finished(self, stage: str, fingerprint: str) -> Row | None:
+        """The stage's newest entry if it ended with ``fingerprint``, so that its outputs still stand."""
+        log = read_or_empty(self.spark, self.path, StructType.fromDDL(STAGE_LOG))
+        row = log.filter(F.col("stage") == stage).orderBy(F.desc("logged_at")).first()
+        return row if row and row["finished"] and row["fingerprint"] == fingerprint else None
 
-    def record(self, stage: str, fingerprint: str, metric: float | None) -> None:
-        row = self.spark.createDataFrame([(stage, fingerprint, metric)], "stage string, fingerprint string, metric double")
-        files.write_parquet(row.withColumn("finished_at", F.current_timestamp()), self.path, mode="append")
+    def record(self, stage: str, fingerprint: str, metric: float | None, finished: bool) -> None:
+        row = self.spark.createDataFrame(
+            [(stage, fingerprint, metric, finished)],
+            "stage string, fingerprint string, metric double, finished boolean",
+        )
+        files.write_parquet(row.withColumn("logged_at", F.current_timestamp()), self.path, mode="append")
 
 
 def run_training_workflow(
@@ -214,33 +202,37 @@ def run_training_workflow(
     """Run the profile's stages in order, skipping those whose inputs are unchanged.
 
     Each stage's fingerprint chains its input fingerprint with its settings;
-    a stage whose fingerprint is in the stage log is not run again and its
-    outputs (fixed folders under ``out``, replaced on every run) are reused.
+    a stage whose last run finished with the same fingerprint is not run again
+    and its outputs (fixed folders under ``out``, replaced on every run) are
+    reused.  By default every input folder has its own ``out``.
     A stopped run therefore resumes at its first unfinished stage.
     """
     settings = dataset_profile(profile)
-    out = out or stable_dir(spark, "workflow", profile)
+    out = out or stable_dir(spark, "workflow", profile, _chain(folder))
     log = _StageLog(spark, out)
     store = ModelStore(spark, os.path.join(out, "store"))
-    stages = _tabular_stages(spark, folder, out, store, settings) if isinstance(settings, TabularProfile) else (
-        _image_stages(spark, folder, out, store, settings)
-    )
+    if isinstance(settings, TabularProfile):
+        upstream = table_version(spark, folder, "passengers")
+        stages = _tabular_stages(spark, folder, out, store, settings, upstream)
+    else:
+        upstream = table_version(spark, folder, "idx_files")
+        stages = _image_stages(spark, folder, out, store, settings, upstream)
     rows = []
-    upstream = None
-    for name, source, run in stages:
-        fp = _chain(name, upstream, source() if source else None, repr(settings))
-        done = log.finished(name, fp)
-        if done is not False:
-            rows.append((name, False, done[0]))
+    for name, run in stages:
+        fp = _chain(name, upstream, repr(settings))
+        done = log.last_finished(name, fp)
+        if done:
+            rows.append((name, False, done["metric"]))
         else:
+            log.record(name, fp, None, finished=False)
             metric = run()
-            log.record(name, fp, metric)
+            log.record(name, fp, metric, finished=True)
             rows.append((name, True, metric))
         upstream = fp
     return spark.createDataFrame(rows, "stage string, ran boolean, metric double")
 
 
-def _tabular_stages(spark, folder, out, store, settings: TabularProfile):
+def _tabular_stages(spark, folder, out, store, settings: TabularProfile, source: str):
     features, sides = os.path.join(out, "features"), os.path.join(out, "sides")
     state = {}
 
@@ -255,27 +247,24 @@ def _tabular_stages(spark, folder, out, store, settings: TabularProfile):
         return spark.read.parquet(sides).filter(F.col("split") == name).select(*schemas.PREPARED_COLUMNS)
 
     def train():
-        run = model_jobs.train_forest_run(spark, side("train"), side("validation"), store, folder, settings).first()
+        run = model_jobs.train_forest_run(spark, side("train"), side("validation"), store, source, settings).first()
         state["run_id"] = run["run_id"]
         return run["val_auc"]
 
     def evaluate():
-        run_id = state.get("run_id") or store.latest_run("train_forest", folder)
+        run_id = state.get("run_id") or store.latest_run("train_forest", source)
         m = model_jobs.evaluate_forest_run(spark, store, run_id, side("validation"), os.path.join(out, "evaluation"), settings)
         return m.filter(F.col("metric") == "AUC").first()["value"]
 
-    def src():
-        return _table_fingerprint(spark, os.path.join(folder, "passengers.parquet"))
-
     return [
-        ("prepare_passengers", src, prepare),
-        ("split_train_validation", None, split),
-        ("train_survival_forest", None, train),
-        ("evaluate_survival_model", None, evaluate),
+        ("prepare_passengers", prepare),
+        ("split_train_validation", split),
+        ("train_survival_forest", train),
+        ("evaluate_survival_model", evaluate),
     ]
 
 
-def _image_stages(spark, folder, out, store, settings: ImageProfile):
+def _image_stages(spark, folder, out, store, settings: ImageProfile, source: str):
     images = os.path.join(out, "digits")
     state = {}
 
@@ -284,22 +273,18 @@ def _image_stages(spark, folder, out, store, settings: ImageProfile):
 
     def train():
         prepared = digit_jobs.read_prepared(spark, images)
-        run = digit_jobs.train_on_prepared(spark, prepared, store, folder, settings).first()
+        run = digit_jobs.train_on_prepared(spark, prepared, store, source, settings).first()
         state["run_id"] = run["run_id"]
         return run["val_accuracy"]
 
     def evaluate():
-        run_id = state.get("run_id") or store.latest_run("train_logistic", folder)
+        run_id = state.get("run_id") or store.latest_run("train_logistic", source)
         prepared = digit_jobs.read_prepared(spark, images)
-        test = prepared.filter(F.col("set") == settings.test_set)
-        model = store.load_model(store.model_path(run_id))
-        return M.accuracy(ML.score(model, test, pixels="pixels"), "prediction", settings.label).first()["accuracy"]
-
-    def src():
-        return _table_fingerprint(spark, os.path.join(folder, "idx_files.parquet"))
+        metrics = digit_jobs.evaluate_on_prepared(spark, prepared, store, run_id, settings)
+        return metrics.filter(F.col("metric") == "accuracy").first()["value"]
 
     return [
-        ("prepare_digit_images", src, prepare),
-        ("train_digit_classifier", None, train),
-        ("evaluate_digit_model", None, evaluate),
+        ("prepare_digit_images", prepare),
+        ("train_digit_classifier", train),
+        ("evaluate_digit_model", evaluate),
     ]

@@ -9,6 +9,7 @@ absent (a local session) is a fresh private folder created and set.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -46,6 +47,21 @@ def stable_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """``folder`` and a digest of the table's current files: names, sizes, change times.
+
+    Results derived from a table carry it, so that they are reused only while
+    the table is unchanged.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    parts = []
+    while found.hasNext():
+        file = found.next()
+        parts.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+    return f"{folder}@{hashlib.sha256(chr(10).join(sorted(parts)).encode()).hexdigest()}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` (``<folder>/<name>.parquet``) with its declared schema."""
     schema = schemas.TABLE_SCHEMAS.get(name)

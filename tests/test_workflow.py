@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from kestrel import schemas
-from kestrel.plans import workflow_jobs
+from kestrel.plans import tabular, workflow_jobs
 from kestrel.sources import files
 
 
@@ -49,3 +49,34 @@ def test_workflow_reuses_finished_stages(spark, tiny):
     again = workflow_jobs.run_training_workflow(spark, tiny, "tabular", out).collect()
     assert not any(r["ran"] for r in again)
     assert again[2]["metric"] == auc
+
+
+def test_workflow_redoes_stages_whose_outputs_were_replaced_or_cut_short(spark, tiny, monkeypatch):
+    passengers = spark.read.parquet(os.path.join(tiny, "passengers.parquet"))
+    root = tempfile.mkdtemp(prefix="inputs-", dir="/tmp")
+    whole, part = os.path.join(root, "whole"), os.path.join(root, "part")
+    files.write_parquet(passengers, os.path.join(whole, "passengers.parquet"))
+    files.write_parquet(passengers.filter("PassengerId % 2 = 0"), os.path.join(part, "passengers.parquet"))
+    out = os.path.join(root, "out")
+
+    def run(folder):
+        return [r["ran"] for r in workflow_jobs.run_training_workflow(spark, folder, "tabular", out).collect()]
+
+    assert run(whole) == [True] * 4
+    with monkeypatch.context() as patch:
+        patch.setattr(workflow_jobs.model_jobs, "train_forest_run", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(part)
+    assert run(part) == [False, False, True, True]
+    assert run(whole) == [True] * 4
+    features = spark.read.parquet(os.path.join(out, "features"))
+    assert features.count() == passengers.count()
+
+
+def test_synthetic_batch_keeps_blank_strings(spark):
+    row = (1, 1, 1, "A, Mr. B", "male", 30.0, 0, 0, "T1", 7.25, None, "")
+    folder = tempfile.mkdtemp(prefix="blank-", dir="/tmp")
+    files.write_parquet(spark.createDataFrame([row], schemas.PASSENGER), os.path.join(folder, "passengers.parquet"))
+    drawn = tabular.synthesize_drifted_batch(spark, folder, n=5).collect()
+    assert sorted(r["draw"] for r in drawn) == list(range(5))
+    assert all(r["Embarked"] == "" and r["Cabin"] is None for r in drawn)
