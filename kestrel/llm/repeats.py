@@ -71,8 +71,10 @@ def repeated_passages(docs: DataFrame, length: int = 50, row_id: str = "doc_id",
     words that another document has too.
 
     Columns: ``doc`` (the document's id, or a hash of its text if it has none),
-    ``start`` and ``end`` (in words, end exclusive) and ``first_doc``, the least
-    of the documents with part of the stretch.  Words are separated by white
+    ``start`` and ``end`` (in words, end exclusive) and ``first_doc``.  Each run
+    counts for the least of the documents that have it, and a stretch joins only
+    runs of one such document, so ``first_doc`` has all of its words; stretches
+    of different ``first_doc`` may overlap.  Words are separated by white
     space.  Rows that repeat an id count as one document.  Null and short
     texts have no stretches.
     """
@@ -114,10 +116,10 @@ def repeated_passages(docs: DataFrame, length: int = 50, row_id: str = "doc_id",
     # Written first, so that the join is free to split the runs of a very common passage.
     found = single.join(stored(shared, "shared-runs"), "key").select("doc", "start", "first_doc")
     # Starts at most ``length`` apart belong to one stretch; a document's own starts are bounded by its length.
-    inside = Window.partitionBy("doc").orderBy("start")
+    inside = Window.partitionBy("doc", "first_doc").orderBy("start")
     new = F.coalesce(F.col("start") > F.lag("start").over(inside) + length, F.lit(True)).cast("int")
     grouped = found.withColumn("new", new).withColumn("stretch", F.sum("new").over(inside))
-    return grouped.groupBy("doc", "stretch").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"), F.min("first_doc").alias("first_doc")).drop("stretch")
+    return grouped.groupBy("doc", "first_doc", "stretch").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).select("doc", "start", "end", "first_doc")
 
 
 def _with_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

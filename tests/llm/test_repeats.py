@@ -35,3 +35,11 @@ def test_repeated_words_equal_brute_force(spark):
     found = repeats.repeated_passages(table).collect()
     assert {(r["doc"], w) for r in found for w in range(r["start"], r["end"])} == brute(docs, 50)
     assert repeats.repeated_passages(table.limit(0)).count() == 0
+
+
+def test_stretches_name_a_document_that_has_them(spark):
+    first, common, last = ([f"{part}{i}" for i in range(60)] for part in "abc")
+    copied = " ".join(first + common + last)
+    rows = [(1, " ".join(["other", *common, "words"])), (7, copied), (9, copied)]
+    found = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 61, 1), (7, 0, 180, 7), (7, 60, 120, 1), (9, 0, 180, 7), (9, 60, 120, 1)]
