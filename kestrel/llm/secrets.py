@@ -38,6 +38,17 @@ def strong_spans(text: str) -> list[Span]:
     return found + [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
 
 
+def _places(found: list[Span]) -> list[tuple[int, int]]:
+    """Where the spans lie, in order, with those that overlap or touch as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e in found):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _near(at: Span, others: list[tuple[int, int]], scope: int) -> bool:
     """Whether one of ``others``, sorted and free of overlaps, is within ``scope`` characters."""
     i = bisect_left(others, (at[1], 0))
@@ -48,17 +59,17 @@ def spans(text: str | None, scope: int = 400) -> list[Span]:
     """All reported spans, as (kind, start, end) in code points, end exclusive, by start and kind."""
     text = text or ""
     strong = strong_spans(text)
-    taken = sorted((s, e) for _, s, e in strong)
+    taken = _places(strong)
 
     def weak(kind: str, pattern: re.Pattern) -> list[Span]:
         own = ((kind, m.start(), m.end()) for m in pattern.finditer(text))
         return [x for x in own if not _near(x, taken, -1)]
 
     accounts = weak("account", _ACCOUNT)
-    identifiers = sorted((s, e) for k, s, e in strong + accounts if k in ("access", "account"))
+    identifiers = _places([x for x in strong + accounts if x[0] in ("access", "account")])
     if identifiers:
         keys = weak("key", _KEY)
-        values = sorted((s, e) for k, s, e in strong + keys if k in ("assign", "hex", "key"))
+        values = _places([x for x in strong + keys if x[0] in ("assign", "hex", "key")])
         strong += [x for x in accounts if _near(x, values, scope)] + [x for x in keys if _near(x, identifiers, scope)]
         if values:
             strong += [x for x in weak("endpoint", _ENDPOINT) if _near(x, identifiers, scope) and _near(x, values, scope)]
