@@ -45,7 +45,7 @@ def fit(labelled: DataFrame, max_rows: int = 1600, landmarks: int = 256, ridge:
     driver, where the model is fitted.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).filter("lang is not null and text is not null")
-    sizes = dict(map(tuple, rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows // 8).collect()))
+    sizes = dict(map(tuple, rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")).orderBy(F.desc("count"), "lang").limit(max_rows // 8).collect()))
     if not sizes:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32))
     share = F.create_map(*(x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, max_rows / len(sizes) / n)))))

@@ -86,7 +86,7 @@ def fit(
     Only the drawn rows' n-gram numbers reach the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) > 0).alias("toxic")).filter("toxic is not null and text is not null")
-    sizes = dict(map(tuple, rows.groupBy("toxic").count().collect()))
+    sizes = dict(map(tuple, rows.groupBy("toxic").agg(F.countDistinct(F.xxhash64("text"))).collect()))
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(1 << _BITS, np.float32), 8.0 if True in sizes else -8.0)
     toxic_share, clean_share = (min(1.0, max_rows / 2 / sizes[k]) for k in (True, False))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from kestrel.llm import language, toxicity
 from kestrel.llm.ngrams import letter_grams
@@ -79,3 +80,14 @@ def test_marks_are_drawn_per_class_and_join_without_a_shuffle_of_texts(spark):
     some = {r["toxic"]: r["count"] for r in toxicity.label_texts(docs, marks, most=500).groupBy("toxic").count().collect()}
     assert some[1] == 400 and 400 < some[0] < 600
     assert toxicity.label_texts(docs, marks.limit(0)).count() == 0
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    # Insults are invented words.
+    rng = random.Random(8)
+    rows = [(sentence(rng, lang, 20) + " grublump" * (lang == "aa"), lang, int(lang == "aa")) for lang in SYLLABLES for _ in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    copied = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("lang") == "aa", 1000).otherwise(1))))
+    assert language.fit(copied, max_rows=60).languages == list(SYLLABLES)
+    found = toxicity.predict(docs, toxicity.fit(copied, max_rows=200), ["toxic"]).collect()
+    assert np.mean([r["predicted"] == r["toxic"] for r in found]) > 0.9
