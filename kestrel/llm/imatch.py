@@ -18,24 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .decontaminate import words
-from .rows import map_batches
+from .rows import map_batches, stored
 
 _SUBSETS, _LEVELS, _HELD = 24, 3, 400_000
 
 
 def lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.2, text: str = "text") -> np.ndarray:
-    """Sorted hashes of the terms found in a share of the documents between the two limits.
+    """Sorted hashes of the terms found in a share of the distinct texts between the two limits.
 
-    All documents are counted.  The result has at most (mean number of
-    distinct terms per document) / ``rarest`` terms however large the corpus
-    is, so it can be sent to every task.
+    All documents are read, and copies of a text count once, so that a text
+    does not lose its terms by being copied often.  The result has at most
+    (mean number of distinct terms per text) / ``rarest`` terms however large
+    the corpus is, so it can be sent to every task.
     """
+    texts = docs.select(F.coalesce(text, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    sizes = texts.groupBy("digest").agg(F.count("*").alias("copies"))
+    # Only texts with copies are joined; written first, so that few of them are sent to the texts instead of the reverse.
+    copied = stored(sizes.filter("copies > 1"), "copied-texts")
+    rows, extra = docs.count(), copied.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))).first()[0]
+    total = rows - extra  # every text also has the empty term
+    weighted = texts.join(copied, "digest", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
-            for t in batch["text"]:
-                seen.update({"", *words(t.as_py())})
+            for t, copies in zip(batch["text"], batch["copies"].to_pylist()):
+                own = {"", *words(t.as_py())}
+                seen.update(own if copies == 1 else dict.fromkeys(own, 1 / copies))
                 if len(seen) > _HELD:
                     yield packed(seen)
                     seen = Counter()
@@ -43,10 +52,10 @@ def lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.2, text
             yield packed(seen)
 
     def packed(seen: Counter[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"term": _hashes(seen).view(np.int64), "n": np.fromiter(seen.values(), np.int64, len(seen))})
+        return pa.RecordBatch.from_pydict({"term": _hashes(seen).view(np.int64), "n": np.fromiter(seen.values(), np.float64, len(seen))})
 
-    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    total = docs.count()  # every document also has the empty term
+    # The shares of a text's copies add up to one, but for rounding.
+    counts = weighted.mapInArrow(count, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n"))
     kept = counts.filter(F.col("n").between(max(2, rarest * total), max(2, commonest * total))).select("term")
     return np.sort(kept.toArrow()["term"].to_numpy().view(np.uint64))
 

@@ -27,3 +27,12 @@ def test_likeness_follows_shared_terms():
     assert words(None) == [] and imatch.fingerprint(None, known) == imatch.fingerprint("", known)
     assert imatch.likeness(imatch.fingerprint("", known), imatch.fingerprint("t1", known)) == 0
     assert imatch.fingerprint("new words", known[:0]) != imatch.fingerprint("other words", known)
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.sample([f"t{i}" for i in range(200)], 20)) for _ in range(300)]
+    once, often = (spark.createDataFrame([(t,) for t in rows], "text string").repartition(5) for rows in (texts, texts + texts[:1] * 150 + texts[1:8] * 2))
+    known = imatch.lexicon(often)
+    assert np.isin(imatch._hashes(texts[0].split()), known).all()
+    assert known.tolist() == imatch.lexicon(once).tolist()
