@@ -37,7 +37,7 @@ def _presence(grams: list[np.ndarray]) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, max_rows: int = 1600, landmarks: int = 256, ridge: float = 1e-2, seed: int = 5, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn the languages of ``labelled`` from about ``max_rows`` of its rows.
+    """Learn the languages of ``labelled`` from about ``max_rows`` of its rows, or 8 per language if that is more.
 
     The rows are drawn by a hash of the text, in equal shares per language,
     so that equal tables give equal models, and copies count once; rows without a language or
@@ -45,10 +45,11 @@ def fit(labelled: DataFrame, max_rows: int = 1600, landmarks: int = 256, ridge:
     driver, where the model is fitted.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).filter("lang is not null and text is not null")
-    sizes = dict(map(tuple, rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")).orderBy(F.desc("count"), "lang").limit(max_rows // 8).collect()))
+    sizes = dict(map(tuple, rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()))
     if not sizes:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32))
-    share = F.create_map(*(x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, max_rows / len(sizes) / n)))))
+    each = max(8, max_rows / len(sizes))
+    share = F.create_map(*(x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, each / n)))))
     drawn = rows.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def make(batch: pa.RecordBatch) -> dict:

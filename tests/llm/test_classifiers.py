@@ -33,6 +33,7 @@ def test_languages_of_held_out_texts(spark):
     assert held.count() == len(right) and np.mean(right) > 0.97
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert {r["lang_pred"] for r in language.predict(odd, model, ["doc_id"]).collect()} == {"und"}
+    assert language.fit(docs, max_rows=16).languages == list(SYLLABLES)
     nothing = language.fit(docs.limit(0))
     assert {r["lang_pred"] for r in language.predict(docs, nothing, ["doc_id"]).collect()} == {"und"}
 
