@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, mixing, repeats, secrets, simhash, tokens, toxicity, warc
+from . import decontaminate, language, mixing, repeats, secrets, simhash, tokens, toxicity, vectorcodes, warc
+from .rows import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,6 +52,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of 16 codebook entries, its error, and the error of its label's embeddings."""
+    embeddings = _table(spark, folder, "embeddings")
+    whole = stored(vectorcodes.whole_vectors(embeddings, ["vec_id", "label"]), "whole-vectors")
+    books = vectorcodes.fit(whole, "vec_id", parts=16, entries=64, rounds=2)
+    coded = vectorcodes.with_group_error(vectorcodes.encode(whole, books, ["vec_id", "label"]), "label")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vectorcodes.digest(books)).alias("codebooks_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item and their overlap."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
