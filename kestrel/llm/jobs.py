@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language, mixing, repeats, secrets, simhash, tokens, toxicity, vectorcodes, warc
+from . import decontaminate, language, mixing, quality, repeats, secrets, simhash, tokens, toxicity, vectorcodes, warc
 from .rows import stored
 
 
@@ -98,3 +98,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = toxicity_model(docs, _table(spark, folder, "labels"))
     return toxicity.predict(docs.withColumn("held_out", _fold(4) == 2), model, ["doc_id", "held_out"])
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and whether it counts as good; a quarter of the labels is held out."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    described = stored(quality.describe(docs, ["doc_id", "held_out"]), "text-statistics")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    model = quality.fit(described.filter("not held_out").join(labels, "doc_id"))
+    return quality.predict(described, model, ["doc_id", "held_out"])
