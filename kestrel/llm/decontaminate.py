@@ -9,21 +9,27 @@ threshold are skipped.  What is retrieved is verified by its word shingles.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import fresh_dir
+from .files import open_target, read_file
 from .rows import keep_rows, map_batches
 
 _WORD = re.compile(r"\w+")
 _BLOCK = 4
 _LIGHT = 0.4
+_CELLS = 1 << 22
 
 
 def words(text: str | None) -> list[str]:
@@ -92,12 +98,21 @@ class ItemIndex:
         other = len(self.vocabulary)
         rows = np.fromiter(map(self.vocabulary.get, own, repeat(other)), np.int64, len(own))
         at = np.flatnonzero(rows != other)
-        reached = np.concatenate([np.zeros((1, self.maxima.shape[1])), np.cumsum(self.maxima[rows[at]], axis=0, dtype=float)])
         starts = np.arange(0, max(1, len(own) - width + step), step)
-        bounds = reached[np.searchsorted(at, starts + width)] - reached[np.searchsorted(at, starts)]
-        for k in np.flatnonzero((bounds >= 1 - _LIGHT - 1e-6).any(axis=1)):
+        first, last = np.searchsorted(at, starts), np.searchsorted(at, starts + width)
+        near = np.zeros(len(starts), bool)
+        # A few blocks at a time, so that memory grows with the text or the index but not with both.
+        columns = max(1, _CELLS // (len(at) + 1))
+        for c in range(0, self.maxima.shape[1], columns):
+            reached = np.zeros((len(at) + 1, min(columns, self.maxima.shape[1] - c)))
+            np.cumsum(self.maxima[rows[at], c : c + columns], axis=0, dtype=float, out=reached[1:])
+            near |= (reached[last] - reached[first] >= 1 - _LIGHT - 1e-6).any(axis=1)
+        for k in np.flatnonzero(near):
             passage = own[starts[k] : starts[k] + width]
-            once = self.maxima[np.unique(rows[starts[k] : starts[k] + width])].sum(axis=0)
+            once = np.zeros(self.maxima.shape[1])
+            heavy = np.unique(rows[starts[k] : starts[k] + width])
+            for i in range(0, len(heavy), 1024):
+                once += self.maxima[heavy[i : i + 1024]].sum(axis=0)
             open_ = np.flatnonzero(once >= 1 - _LIGHT - 1e-5)
             distinct = set(passage) if len(open_) else set()
             for block in open_:
@@ -113,13 +128,15 @@ class ItemIndex:
         if not own or not self.items:
             return []
         best: dict[int, tuple] = {}
-        there: dict[tuple[int, int], set] = {}
+        at, there = -1, {}
         for start, passage, i, score in self.search(own):
             item, wanted, split = self.items[i]
             n = min(self.n, len(wanted))
-            if (start, n) not in there:
-                there[start, n] = _shingles(passage, n)
-            overlaps = self._overlaps(wanted, split, there[start, n])
+            if start != at:
+                at, there = start, {}
+            if n not in there:
+                there[n] = _shingles(passage, n)
+            overlaps = self._overlaps(wanted, split, there[n])
             if overlaps[0] >= self.similarity and min(overlaps[1:]) >= 0.5:
                 best[i] = max(best.get(i, ()), (overlaps[0], score, item, *overlaps[1:]))
         return [(item, score, whole, q, a) for whole, score, item, q, a in (best[i] for i in sorted(best))]
@@ -133,56 +150,73 @@ class ItemIndex:
         return tuple(len(there & set(p)) / len(set(p)) if p else 1.0 for p in parts)
 
 
-def indexes(benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8, max_words: int = 50_000, item: str = "item_id", question: str = "text", answer: str | None = None) -> Iterator[ItemIndex]:
-    """Indexes over all items, each of at most ``max_words`` words or one item, so
-    that every broadcast has a bound.  Documents pass each index in turn."""
+def store_indexes(benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8, max_words: int = 50_000, item: str = "item_id", question: str = "text", answer: str | None = None) -> list[str]:
+    """Write indexes over all items, each of at most ``max_words`` words or one item, and
+    name their files.  However many items there are, a task holds one index at a time."""
+    folder = fresh_dir(benchmark.sparkSession, "benchmark-index")
     columns = [F.col(item).cast("long"), F.col(question), F.col(answer) if answer else F.lit(None).cast("string")]
-    held, size = [], 0
+    held, size, files = [], 0, []
+
+    def write() -> None:
+        target = open_target(folder, f"{len(files):06d}.index")
+        target.write(cloudpickle.dumps(ItemIndex(held, shingle_words, similarity)))
+        target.commit()
+        files.append(target.path)
+
     for row in benchmark.select(*columns).toLocalIterator():
         own = len(words(row[1])) + len(words(row[2]))
         if held and size + own > max_words:
-            yield ItemIndex(held, shingle_words, similarity)
+            write()
             held, size = [], 0
         held.append(tuple(row))
         size += own
     if held:
-        yield ItemIndex(held, shingle_words, similarity)
+        write()
+    return files
+
+
+@lru_cache(maxsize=1)
+def _load(file: str) -> ItemIndex:
+    """An index, kept in the worker process until another one is wanted."""
+    return pickle.loads(read_file(file))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, row_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
-    Columns: ``doc_id``, ``item_id``, ``score`` (BM25, 1 at the item's
-    threshold), ``overlap``, ``question_overlap`` and ``answer_overlap``.  An
+    Columns: ``doc_id`` (a whole number), ``item_id``, ``score`` (BM25, 1 at the
+    item's threshold), ``overlap``, ``question_overlap`` and ``answer_overlap``.  An
     item is contained if some passage has ``similarity`` of its word shingles,
     and half of those of its question and of its answer.  Null or empty texts
-    and items match nothing.
+    and items match nothing.  Documents are read once, whatever the number of items.
     """
-    spark = docs.sparkSession
-    slim = docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = None
-    for index in indexes(benchmark, **options):
-        hits = map_batches(slim, _hits(index), "doc_id long, hits array<struct<item_id:long,score:double,overlap:double,question_overlap:double,answer_overlap:double>>")
-        part = hits.select("doc_id", F.inline("hits"))
-        found = part if found is None else found.union(part)
-    if found is None:
-        return spark.createDataFrame([], "doc_id long, item_id long, score double, overlap double, question_overlap double, answer_overlap double")
-    return found
-
-
-def _hits(index) -> Callable[[pa.RecordBatch], dict]:
+    files = store_indexes(benchmark, **options)
     names = ("item_id", "score", "overlap", "question_overlap", "answer_overlap")
     kind = pa.list_(pa.struct([(n, pa.int64() if n == "item_id" else pa.float64()) for n in names]))
 
     def make(batch: pa.RecordBatch) -> dict:
-        hits = [[dict(zip(names, h)) for h in index.leaks(t.as_py())] for t in batch["text"]]
+        texts = batch["text"].to_pylist()
+        hits = [[] for _ in texts]
+        for file in files:
+            index = _load(file)
+            for own, t in zip(hits, texts):
+                own += [dict(zip(names, h)) for h in index.leaks(t)]
         return {"doc_id": batch["doc_id"], "hits": pa.array(hits, kind)}
 
-    return make
+    slim = docs.select(F.col(row_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    found = map_batches(slim, make, "doc_id long, hits array<struct<item_id:long,score:double,overlap:double,question_overlap:double,answer_overlap:double>>")
+    return found.select("doc_id", F.inline("hits"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that contain no item of ``benchmark``, unchanged."""
-    for index in indexes(benchmark, **options):
-        docs = keep_rows(docs, text, lambda texts, index=index: [not index.leaks(t.as_py()) for t in texts])
-    return docs
+    files = store_indexes(benchmark, **options)
+
+    def clean(texts: pa.Array) -> list[bool]:
+        kept = [True] * len(texts)
+        for file in files:
+            index = _load(file)
+            kept = [k and not index.leaks(t.as_py()) for k, t in zip(kept, texts)]
+        return kept
+
+    return keep_rows(docs, text, clean)

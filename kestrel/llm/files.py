@@ -37,6 +37,13 @@ def open_target(folder: str, name: str) -> Target:
     return Target(folder, name)
 
 
+def read_file(path: str) -> bytes:
+    """All bytes of a file."""
+    system, own = _resolve(path)
+    with system.open_input_stream(own) as stream:
+        return stream.read()
+
+
 def read_ranges(ranges: Iterable[tuple[str, int, int]], join: int = 1 << 16, most: int = 8 << 20) -> Iterator[bytes]:
     """The bytes of each (path, offset, length), in the given order.
 

@@ -95,6 +95,7 @@ def write_shards(
     ranks_file: str,
     length: int = 2048,
     shard_sequences: int = 4096,
+    task_shards: int = 8,
     key: str = "epoch-0",
     out: str | None = None,
     row_id: str = "doc_id",
@@ -107,9 +108,12 @@ def write_shards(
     of the sequence's bytes, and ``doc_ids`` of the documents in it.
 
     Every text is tokenised once.  The sequences are written to a table,
-    packed, because the permutation needs their number; then they are dealt to
-    their shards.  Each input split's last sequence is padded with end tokens.
+    packed, because the permutation needs their number; then each task gets a
+    range of up to ``task_shards`` shards and writes them in order.  All shards
+    exist when this returns, and reading the result again writes none.
+    Each input split's last sequence is padded with end tokens.
     Null and empty texts are a single end token; no documents make no shard.
+    Document ids are whole numbers.
     """
     spark = docs.sparkSession
     ranks = b"\n".join(r.value.encode() for r in spark.read.text(ranks_file).toLocalIterator())
@@ -151,9 +155,10 @@ def write_shards(
     stride = length * encoder(ranks).width
     shards = -(-total // shard_sequences)
     folder = out or fresh_dir(spark, "token-shards")
+    tasks = max(1, min(shards, partitions(spark)), -(-shards // task_shards))
     ordered = (
         placed.withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
-        .repartition(max(1, min(shards, 4 * partitions(spark))), "shard")
+        .repartitionById(tasks, F.expr(f"shard * {tasks}L div {max(1, shards)}").cast("int"))
         .sortWithinPartitions("slot")
     )
 
@@ -176,7 +181,8 @@ def write_shards(
         if target:
             target.commit()
 
-    return ordered.mapInArrow(write, "slot long, shard string, offset long, n_tokens int, sha256 string, doc_ids array<long>")
+    index = ordered.mapInArrow(write, "slot long, shard string, offset long, n_tokens int, sha256 string, doc_ids array<long>")
+    return stored(index, "token-index")
 
 
 def read_sequences(spark: SparkSession, index: DataFrame, length: int = 2048, width: int = 2) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 from kestrel.llm import decontaminate
 from kestrel.llm.decontaminate import words
@@ -46,3 +47,22 @@ def test_an_item_without_its_answer_is_no_leak(spark):
     benchmark = spark.createDataFrame([(1, question, answer)], "item_id long, text string, answer string")
     docs = spark.createDataFrame([(1, f"{question}? {answer}"), (2, f"{question}? nobody can say")], "doc_id long, text string")
     assert [r["doc_id"] for r in decontaminate.find_leaks(docs, benchmark, answer="answer").collect()] == [1]
+
+
+def test_memory_does_not_grow_with_text_times_items():
+    rng = random.Random(5)
+    items = [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(6)), None) for i in range(8000)]
+    index = decontaminate.ItemIndex(items)
+    own = [f"w{rng.randrange(20_000)}" for _ in range(1_000_000)]
+    for i in range(0, 8000, 400):
+        at = rng.randrange(len(own) - 6)
+        own[at : at + 6] = items[i][1].split()
+    text = " ".join(own)
+    wanted = {(*item[1].split(),): item[0] for item in items}
+    expected = {wanted[p] for p in zip(*(own[i:] for i in range(6))) if p in wanted}
+    tracemalloc.start()
+    found = {hit[0] for hit in index.leaks(text)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert expected <= found and len(expected) >= 20
+    assert peak < 600e6

@@ -37,7 +37,11 @@ def test_shards_hold_every_token_once(spark, tmp_path, encoder):
     path = str(tmp_path / "docs")
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("doc_id", "slot").repartition(3).write.parquet(path)
     index = tokens.write_shards(spark.read.parquet(path), RANKS, length=16, shard_sequences=10, out=str(tmp_path / "shards"), row_id="slot")
+    written = {f: f.stat().st_mtime_ns for f in (tmp_path / "shards").iterdir()}
     rows = sorted(index.collect())
+    assert {str(f) for f in written} == {r["shard"] for r in rows}
+    assert index.limit(3).count() == 3
+    assert {f: f.stat().st_mtime_ns for f in (tmp_path / "shards").iterdir()} == written
     assert [r["slot"] for r in rows] == list(range(len(rows)))
     assert all(r["offset"] == r["slot"] % 10 * 32 and r["shard"].endswith(f"shard-{r['slot'] // 10:06d}.bin") for r in rows)
     assert sum(r["n_tokens"] for r in rows) == sum(len(encoder(t)) // 2 for t in texts)
