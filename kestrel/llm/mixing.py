@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rows import SPACE, row_key, stored
+from .rows import SPACE, free_names, row_key, stored
 
 _BUCKETS = 1024
 
@@ -88,9 +88,10 @@ def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 17, row_id: str = "doc
     most one of these per source.  Documents of which nothing is taken go.
     """
     taken = plan(docs, max_epochs, seed, row_id, text, source).filter("taken > 0").dropDuplicates(["row"])
-    taken = taken.select(F.col("row").alias("_row"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    joined = docs.withColumn("_row", row_key(row_id, text)).join(taken, "_row")
-    copies = joined.withColumn("_left", F.explode(F.expr("transform(sequence(0, cast(ceil(_taken / _size) as int) - 1), i -> _taken - i * _size)")))
-    first_words = F.call_function("regexp_extract", F.col(text), F.concat(F.lit(f"^(?:[{SPACE}]*+[^{SPACE}]++){{"), F.col("_left").cast("string"), F.lit("}+")), F.lit(0))
-    cut = copies.withColumn(text, F.when(F.col("_left") >= F.col("_size"), F.col(text)).otherwise(first_words))
+    row, size, words, left = free_names(docs, "row", "size", "taken", "left")
+    taken = taken.select(F.col("row").alias(row), F.col("size").alias(size), F.col("taken").alias(words))
+    joined = docs.withColumn(row, row_key(row_id, text)).join(taken, row)
+    copies = joined.withColumn(left, F.explode(F.expr(f"transform(sequence(0, cast(ceil({words} / {size}) as int) - 1), i -> {words} - i * {size})")))
+    first_words = F.call_function("regexp_extract", F.col(text), F.concat(F.lit(f"^(?:[{SPACE}]*+[^{SPACE}]++){{"), F.col(left).cast("string"), F.lit("}+")), F.lit(0))
+    cut = copies.withColumn(text, F.when(F.col(left) >= F.col(size), F.col(text)).otherwise(first_words))
     return cut.select(*docs.columns)

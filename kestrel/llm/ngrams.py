@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -23,6 +24,23 @@ def letter_grams(text: str | None, shortest: int, longest: int, bits: int) -> np
     letters has none.
     """
     seen = np.zeros(1 << bits, bool)
+    for numbers in _numbers(text, shortest, longest, bits):
+        seen[numbers] = True
+    return np.flatnonzero(seen).astype(np.int32)
+
+
+def counted_grams(text: str | None, shortest: int, longest: int, bits: int, often: int) -> np.ndarray:
+    """The numbers of ``letter_grams``, and for each n-gram that occurs at least
+    ``often`` times also its number plus 2**bits."""
+    times = np.zeros(1 << bits, np.int32)
+    for numbers in _numbers(text, shortest, longest, bits):
+        np.add.at(times, numbers, 1)
+    seen = np.flatnonzero(times).astype(np.int32)
+    return np.concatenate([seen, seen[times[seen] >= often] + (1 << bits)])
+
+
+def _numbers(text: str | None, shortest: int, longest: int, bits: int) -> Iterator[np.ndarray]:
+    """The number of each n-gram in the text, repeats included, part by part."""
     text = f" {(text or '').lower()} "
     shift = np.uint64(64 - bits)
     for start in range(0, len(text), _CHUNK):
@@ -40,5 +58,4 @@ def letter_grams(text: str | None, shortest: int, longest: int, bits: int) -> np
                 break
             if n >= shortest:
                 mixed = (rolled ^ (rolled >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15 + 2 * n)
-                seen[(mixed >> shift).astype(np.int64)] = True
-    return np.flatnonzero(seen).astype(np.int32)
+                yield (mixed >> shift).astype(np.int64)

@@ -27,6 +27,14 @@ def row_key(row_id: str = "doc_id", text: str = "text") -> Column:
     return F.coalesce(F.col(row_id).cast("string"), F.concat(F.lit("text:"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with a prefix that keeps them apart from all columns of ``df``."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return [prefix + name for name in names]
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``make`` to Arrow batches; it returns the output's columns by name."""
     names = StructType.fromDDL(schema).names

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .rows import map_batches, partitions, row_key, stored
+from .rows import free_names, map_batches, partitions, row_key, stored
 
 _BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -183,12 +183,14 @@ def near_copies(
 
 def keep_one(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, row_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without their near copies: of each group the one with the least id stays.
+    Ids are whole numbers.
 
     Rows that repeat an id count as one document.  A group without any id
     keeps the document with the least text digest.
     """
     copies = near_copies(docs, shingle_words, max_distance, row_id, text)
     least = F.min(F.struct(F.col("id").isNull(), "id", "row"))
-    kept = copies.groupBy("component").agg(least.alias("best")).select(F.col("best.row").alias("_kept"))
-    named = docs.withColumn("_kept", row_key(row_id, text))
-    return named.join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).drop("_kept")
+    (name,) = free_names(docs, "kept")
+    kept = copies.groupBy("component").agg(least.alias("best")).select(F.col("best.row").alias(name))
+    named = docs.withColumn(name, row_key(row_id, text))
+    return named.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ngrams import letter_grams
+from .ngrams import counted_grams
 from .rows import keep_rows, map_batches, stored
 
-_BITS, _SHORTEST, _LONGEST = 18, 4, 6
+_BITS, _SHORTEST, _LONGEST, _OFTEN = 18, 4, 6, 3
+_FEATURES = 2 << _BITS
 
 #: Terms of one line stand for each other in a counterpart text.
 IDENTITY_TERMS = (
@@ -43,6 +44,11 @@ class ToxicityModel:
     bias: float
 
 
+def _features(text: str | None) -> np.ndarray:
+    """Numbers of the letter n-grams in a text, with another number for those that occur often."""
+    return counted_grams(text, _SHORTEST, _LONGEST, _BITS, _OFTEN)
+
+
 def counterpart(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> str | None:
     """The text with every identity term replaced by the next of its line; null if it has none."""
     after = {t: line[(i + 1) % len(line)] for line in terms for i, t in enumerate(line)}
@@ -73,7 +79,7 @@ def fit(
     max_rows: int = 6000,
     max_features: int = 10_000,
     swap_penalty: float = 5.0,
-    ridge: float = 1e-3,
+    ridge: float = 1e-2,
     terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     seed: int = 3,
     text: str = "text",
@@ -83,21 +89,22 @@ def fit(
 
     Rows are drawn by a hash of the text, and copies count once; rows without a text or label are
     left out.  With fewer than two classes the score is the toxic share.
-    Only the drawn rows' n-gram numbers reach the driver.
+    The ``max_features`` n-grams whose presence differs most between the classes
+    get a weight; only the drawn rows' n-gram numbers reach the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) > 0).alias("toxic")).filter("toxic is not null and text is not null")
     sizes = dict(map(tuple, rows.groupBy("toxic").agg(F.countDistinct(F.xxhash64("text"))).collect()))
     if len(sizes) < 2:
-        return ToxicityModel(np.zeros(1 << _BITS, np.float32), 8.0 if True in sizes else -8.0)
+        return ToxicityModel(np.zeros(_FEATURES, np.float32), 8.0 if True in sizes else -8.0)
     toxic_share, clean_share = (min(1.0, max_rows / 2 / sizes[k]) for k in (True, False))
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
     drawn = stored(rows.filter(draw < F.when(F.col("toxic"), toxic_share).otherwise(clean_share)).distinct(), "toxicity-sample")
     useful = _useful(drawn, max_features)
-    column = np.full(1 << _BITS, -1, np.int32)
+    column = np.full(_FEATURES, -1, np.int32)
     column[useful] = np.arange(len(useful))
 
     def columns(t: str) -> np.ndarray:
-        at = column[letter_grams(t, _SHORTEST, _LONGEST, _BITS)]
+        at = column[_features(t)]
         return at[at >= 0]
 
     def make(batch: pa.RecordBatch) -> dict:
@@ -113,7 +120,7 @@ def fit(
     pairs = pa.array(np.flatnonzero(swapped.is_valid().to_numpy(zero_copy_only=False)))
     x, before, after = (_Rows(g, len(useful)) for g in (own, own.take(pairs), swapped.take(pairs)))
     w, bias = _train(x, y, before, after, swap_penalty, ridge)
-    weights = np.zeros(1 << _BITS, np.float32)
+    weights = np.zeros(_FEATURES, np.float32)
     weights[useful] = w
     return ToxicityModel(weights, bias)
 
@@ -122,10 +129,10 @@ def _useful(drawn: DataFrame, most: int) -> np.ndarray:
     """The n-grams whose presence differs most between the classes."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << _BITS), np.int64)
+        counts = np.zeros((2, _FEATURES), np.int64)
         for batch in batches:
             for t, toxic in zip(batch["text"], batch["toxic"]):
-                counts[int(toxic.as_py()), letter_grams(t.as_py(), _SHORTEST, _LONGEST, _BITS)] += 1
+                counts[int(toxic.as_py()), _features(t.as_py())] += 1
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_pydict({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -152,11 +159,17 @@ class _Rows:
 
 
 def _train(x: _Rows, y: np.ndarray, before: _Rows, after: _Rows, swap_penalty: float, ridge: float, steps: int = 150) -> tuple[np.ndarray, float]:
-    """Adam on the log loss, the ridge term and the squared score changes of swapped texts."""
+    """Adam on the log loss, the ridge term and the squared score changes of swapped texts.
+
+    Rows of the rarer class weigh more, by the root of the ratio of the class sizes.
+    """
+    weight = 1 / np.sqrt(np.where(y > 0, y.mean(), 1 - y.mean()))
+    weight /= weight.mean()
     w, bias = np.zeros(x.width), 0.0
     m, v = np.zeros(x.width + 1), np.zeros(x.width + 1)
     for step in range(1, steps + 1):
         miss = 1 / (1 + np.exp(-np.clip(x.dot(w) + bias, -30, 30))) - y
+        miss *= weight
         grad = x.back(miss) / x.n + ridge * w
         if before.n:
             change = before.dot(w) - after.dot(w)
@@ -169,7 +182,7 @@ def _train(x: _Rows, y: np.ndarray, before: _Rows, after: _Rows, swap_penalty: f
 
 
 def _score(text: str | None, model: ToxicityModel) -> float:
-    grams = letter_grams(text, _SHORTEST, _LONGEST, _BITS)
+    grams = _features(text)
     return float(1 / (1 + np.exp(-np.clip(model.weights[grams].sum() + model.bias, -30, 30))))
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from kestrel.llm import mixing
 
 
@@ -28,8 +30,9 @@ def test_plan_meets_targets_and_repeats(spark):
         taken[source[r["id"]]] = taken.get(source[r["id"]], 0) + r["taken"]
         target[source[r["id"]]] = r["target"]
     assert all(abs(taken[s] - target[s]) <= 1 for s in taken)
+    docs = docs.withColumn("_size", F.lit("kept"))
     mixed = mixing.mix(docs)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and mixed.filter("_size != 'kept'").isEmpty()
     words = {}
     for r in mixed.collect():
         words[r["doc_id"]] = words.get(r["doc_id"], 0) + len(r["text"].split())

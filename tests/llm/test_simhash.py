@@ -68,6 +68,8 @@ def test_near_copies_of_odd_rows(spark):
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5, 8]
+    clashing = docs.withColumn("_kept", F.lit(7))
+    assert {r["_kept"] for r in simhash.keep_one(clashing).collect()} == {7}
     unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert simhash.keep_one(unnamed).count() == 4
     assert simhash.keep_one(docs.limit(0)).count() == 0
