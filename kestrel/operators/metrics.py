@@ -3,8 +3,9 @@
 AUC is computed from counts per distinct score: with p and q the
 positives and negatives at a score and c the running count of negatives
 up to and including it, AUC = sum p*(2c - q) / (2 * P * Q), so ties count
-one half.  The running count uses bucketed running totals, so no single
-task sees a whole column.  There is no binning.
+one half.  The counts are sorted into ranges once and their running total is
+taken range by range, so scored rows are read once and no task sees a whole
+column.  There is no binning.
 """
 
 from __future__ import annotations
@@ -73,8 +74,3 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
-
-
-def metrics_table(**values) -> list[tuple[str, float]]:
-    """(metric, value) pairs for small metric tables."""
-    return [(k, None if v is None else float(v)) for k, v in values.items()]

@@ -1,11 +1,10 @@
 """Running totals over ordered values without a single-task window.
 
 A window ``partitionBy(group).orderBy(value)`` sends a whole group to one
-task.  Here the ordered values are first cut into buckets (a monotone
-function of the value), running totals are taken inside each
-``(group, bucket)``, and each bucket then adds the total of the buckets
-before it, read from a small per-bucket table.  Buckets only balance the
-work; the answer does not depend on them.
+task.  Here the rows are sorted into ranges once, running totals are taken
+inside each range, and each range then adds the total of those before it,
+read from a table with one row per range and key.  Rows with equal values
+always share a range, and the answer does not depend on where ranges end.
 """
 
 from __future__ import annotations
@@ -15,61 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_B = "_kst_bucket"
-
-
-def _search(value: Column, cuts: list[float]) -> Column:
-    """Bucket number of ``value`` among sorted cut points, by binary search."""
-    if not cuts:
-        return F.lit(0)
-
-    def build(lo: int, hi: int) -> Column:
-        # Bucket index in [lo, hi]; cut i separates bucket i from i + 1.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(cuts))
+from ..workspace import stored
 
-
-MAX_KEYED_CUTS = 32
+_B = "_kst_bucket"
 
 
-def quantile_buckets(
-    df: DataFrame, value: str, by: Sequence[str] = (), n_buckets: int | None = None
-) -> Column:
-    """A monotone bucket expression from approximate quantiles of ``value``.
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows dealt to ranges of ``order``, whose number is added in ascending order.
 
-    Cut points come from one aggregation per distinct combination of ``by``
-    and are returned as literals in the expression.  When ``by`` has more
-    than ``MAX_KEYED_CUTS`` combinations (a day, a client) one set of cut
-    points over all rows is used instead, so at most that many sets of
-    ``n_buckets`` numbers ever reach the driver and the expression stays
-    small.  Any monotone cut points give the same totals.
+    The result is written, because a second evaluation could cut elsewhere.
     """
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    v = F.col(value)
-
-    def cut_list(r) -> list:
-        return sorted({c for c in (r["cuts"] or []) if c is not None}) if r is not None else []
-
-    rows = None
-    if by:
-        rows = df.groupBy(*by).agg(F.percentile_approx(value, probs, 1000).alias("cuts")).limit(MAX_KEYED_CUTS + 1).collect()
-    if not by or len(rows) > MAX_KEYED_CUTS:
-        return _search(v, cut_list(df.agg(F.percentile_approx(value, probs, 1000).alias("cuts")).first()))
-    expr = F.lit(0)
-    for r in rows:
-        cond = None
-        for k in by:
-            term = F.col(k).eqNullSafe(F.lit(r[k]))
-            cond = term if cond is None else cond & term
-        expr = F.when(cond, _search(v, cut_list(r))).otherwise(expr)
-    return expr
+    return stored(df.repartitionByRange(*order).withColumn(_B, F.spark_partition_id()), "ranges")
 
 
 def running_total(
@@ -84,15 +39,13 @@ def running_total(
     """Add ``out`` = sum (or max) of ``weight`` over rows of the same ``keys``
     whose ``order`` is at most this row's (ties included).
 
-    ``bucket`` must be a non-decreasing function of the first order column;
-    by default it is built from approximate quantiles of that column per key
-    combination's first key.  Weights must be non-negative for ``sum``.
+    By default the rows are sorted into ranges of keys and order.  Where the
+    order itself offers even pieces (hours, hash prefixes), ``bucket`` can name
+    them: a non-decreasing function of the first order column.
     """
     keys = list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    if bucket is None:
-        bucket = quantile_buckets(df, order[0], keys[:1])
-    b = df.withColumn(_B, bucket)
+    b = in_ranges(df, [*keys, *order]) if bucket is None else df.withColumn(_B, bucket)
     w = Window.partitionBy(*keys, _B).orderBy(*order).rangeBetween(Window.unboundedPreceding, 0)
     agg = F.sum if how == "sum" else F.max
     local = b.withColumn("_kst_local", agg(weight).over(w))
@@ -107,16 +60,14 @@ def running_total(
     return joined.withColumn(out, value).drop("_kst_local", "_kst_off", _B)
 
 
-def next_in_order(df: DataFrame, column: str, out: str, n_buckets: int | None = None) -> DataFrame:
+def next_in_order(df: DataFrame, column: str, out: str) -> DataFrame:
     """Add ``out``: the next greater-or-equal row's ``column`` in a global order
     (NULL for the last row), without an unpartitioned window over the data.
 
-    Rows are ordered inside quantile buckets; the last row of a bucket takes
-    the first value of the following non-empty bucket from a table with one
-    row per bucket.
+    The last row of a range takes the first value of the following range from
+    a table with one row per range.
     """
-    bucket = quantile_buckets(df, column, (), n_buckets)
-    b = df.withColumn(_B, bucket)
+    b = in_ranges(df, [column])
     local = b.withColumn(out, F.lead(column).over(Window.partitionBy(_B).orderBy(column)))
     firsts = b.groupBy(_B).agg(F.min(column).alias("_kst_first"))
     after = Window.orderBy(_B).rowsBetween(1, Window.unboundedFollowing)

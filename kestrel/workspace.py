@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="kestrel-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -39,6 +41,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    What follows starts from the files: ``df`` is computed once, however often
+    the result is read, and lost executors do not bring its inputs back in.
+    """
+    path = os.path.join(fresh_dir(df.sparkSession, label), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_dir(spark: SparkSession, *parts: str) -> str:
     """A named folder under the checkpoint root that persists across runs."""
     path = os.path.join(checkpoint_root(spark), "kestrel", *parts)

@@ -100,3 +100,29 @@ def test_auc_of_a_single_score_shared_by_billions_of_pairs(spark, monkeypatch):
     scored = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1)], "s double, y int")
     row = metrics.exact_auc(scored, "s", "y").first()
     assert row["auc"] == 0.75 and row["n_pos"] == 2 * many
+
+
+def test_scored_rows_are_read_once_and_ranges_do_not_change_the_result(spark):
+    rnd = random.Random(8)
+    data = [(rnd.choice("ab"), float(rnd.randint(0, 400)), rnd.randint(0, 1)) for _ in range(3000)]
+    data += [("a", 7.0, i % 2) for i in range(1500)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(data, "g string, s double, y int").mapInArrow(counted, "g string, s double, y int")
+    keep = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in keep}
+    try:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+        got = {r["g"]: r["auc"] for r in exact_auc(df, "s", "y", ["g"]).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert read.value == len(data)
+    for g in "ab":
+        assert got[g] == pytest.approx(brute_auc([(s, y) for h, s, y in data if h == g]), abs=1e-12)
