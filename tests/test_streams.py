@@ -141,3 +141,74 @@ def test_windows_split_by_a_stop_equal_one_run(spark, tmp_path):
     got = stream_jobs.request_volume_windows(spark, parts, out, final=True)
     assert {(r["client_id"], r["n_requests"], r["n_invalid"]) for r in got.collect()} == {("c", 2, 1), (None, 1, 0)}
     assert stream_jobs.request_volume_windows(spark, parts, out, final=True).count() == 2
+
+
+GOOD = '{"PassengerId": 1, "Age": 3.0, "SibSp": 0, "Parch": 0, "Fare": 1.5, "FamilySize": 1, "IsAlone": 1, "Sex": "male", "Embarked": "S", "Title": "Mr"}'
+
+
+def asked(number, minute, payload=GOOD):
+    """A scoring request made up for the test."""
+    return (number, "c", START + dt.timedelta(minutes=minute), START + dt.timedelta(minutes=minute), payload)
+
+
+@pytest.fixture
+def any_forest(spark, tiny):
+    from kestrel.config import TabularProfile
+    from kestrel.operators import models, prepare
+
+    rows = prepare.prepare_passengers(read_table(spark, tiny, "passengers"))
+    return models.fit_survival_forest(rows, TabularProfile(num_trees=2, max_depth=2))
+
+
+def test_scoring_stream_looks_up_only_arriving_ids(spark, tmp_path, any_forest):
+    from pyspark.sql.streaming import StreamingQueryListener
+
+    touched = []
+
+    class Watch(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            touched.extend((s.numRowsTotal, s.numRowsUpdated) for s in event.progress.stateOperators if event.progress.numInputRows)
+
+        def onQueryTerminated(self, event):
+            pass
+
+    parts, out = str(tmp_path / "parts"), str(tmp_path / "out")
+    watch = Watch()
+    spark.streams.addListener(watch)
+    try:
+        for i in range(4):
+            deliver(spark, parts, "score_requests", [asked(n, 10 * i) for n in range(20 * i, 20 * i + 20)] + [asked(0, 10 * i + 5), asked(900 + i, 10 * i, "[]")])
+            scored, bad = SR.score_request_stream(spark, parts, any_forest, 3, 30.0, out)
+            assert sorted(r["request_id"] for r in spark.read.parquet(scored).collect()) == list(range(20 * i + 20))
+            assert spark.read.parquet(bad).count() == i + 1
+        SR.score_request_stream(spark, parts, any_forest, 3, 30.0, out)
+        assert spark.read.parquet(scored).count() == 80
+    finally:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        spark.streams.removeListener(watch)
+    assert touched == [(21, 21), (42, 22), (63, 22), (84, 22)]
+
+
+def test_a_valid_retry_does_not_replace_an_invalid_first_delivery(spark, tmp_path, any_forest):
+    parts, out = str(tmp_path / "parts"), str(tmp_path / "out")
+    deliver(spark, parts, "score_requests", [asked(1, 5), asked(1, 1, "null"), asked(2, 1), asked(2, 5, "null")])
+    deliver(spark, parts, "score_requests", [asked(1, 9), asked(3, 9)])
+    scored, _ = SR.score_request_stream(spark, parts, any_forest, 3, None, out, max_files=1)
+    assert sorted(r["request_id"] for r in spark.read.parquet(scored).collect()) == [2, 3]
+
+
+def test_windows_read_only_days_that_are_open(spark, tmp_path):
+    parts, out = str(tmp_path / "parts"), str(tmp_path / "out")
+    for day in range(4):
+        deliver(spark, parts, "score_requests", [asked(10 * day + i, 1440 * day + 60 * i) for i in range(6)])
+        got = stream_jobs.request_volume_windows(spark, parts, out)
+        assert got.count() == 6 * day + 2
+        if day == 2:
+            # Rows of closed windows are not needed any more.
+            for name in os.listdir(f"{out}/on_time"):
+                if name.startswith("day=") and name < "day=2026-03-03":
+                    os.rename(f"{out}/on_time/{name}", f"{tmp_path}/{name}")
+    assert stream_jobs.request_volume_windows(spark, parts, out, final=True).agg({"n_requests": "sum"}).first()[0] == 24
