@@ -75,8 +75,7 @@ def read_prepared(spark: SparkSession, out: str) -> DataFrame:
 
 def digit_label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Images per digit in each set and their share of the set."""
-    prepared = prepare_digit_images(spark, folder)
-    counts = prepared.groupBy("set", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = idx.pair_labels(_files(spark, folder)).groupBy("set", "label").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("set").agg(F.sum("n").alias("_total"))
     return counts.join(totals, "set").select("set", "label", "n", (F.col("n") / F.col("_total")).alias("share"))
 
@@ -87,13 +86,18 @@ def mean_digit_images(spark: SparkSession, folder: str) -> DataFrame:
     ``Summarizer`` is a mergeable vector aggregate, so each task folds its
     rows into one running sum per digit before the shuffle.
     """
-    train = prepare_digit_images(spark, folder).filter(F.col("set") == PROFILE.train_set)
+    train = idx.decode_pairs(_files(spark, folder), [PROFILE.train_set])
     s = train.groupBy("label").agg(
         Summarizer.metrics("mean", "count").summary(array_to_vector("pixels")).alias("_s")
     )
     return s.select("label", F.col("_s.count").cast("bigint").alias("n"), vector_to_array("_s.mean").alias("mean_pixels"))
 
 
+def widen_digit_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded images with one double column per pixel, for tools that need flat columns."""
+    return idx.widen(prepare_digit_images(spark, folder))
+
+
 def trained_digit_model(spark: SparkSession, folder: str, store: ModelStore | None = None) -> str:
     """Run id of a digit model trained on ``folder``'s images, training one when the store has none."""
     store = store or default_store(spark)

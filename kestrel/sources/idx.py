@@ -10,14 +10,16 @@ same code reads a folder of IDX files or a table of them.
   bytes become a NumPy ``uint8`` matrix without copying, and rows go back
   as Arrow list arrays.  Spark caps each Arrow input batch by bytes, so
   whole-file rows never pile up in one batch.
-- An image file and its labels file are brought together by one join of
-  the *file* rows on the pair key, so only raw bytes are shuffled (one byte
-  per pixel), never the decoded image rows.  Each output row is produced
+- An image file and its labels file are brought together by one aggregation
+  of the *file* rows on the pair key, so the files are read once and only raw
+  bytes are shuffled (one byte per pixel), never the decoded image rows.  Each output row is produced
   by the task that holds its pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,7 @@ IMAGES_SUFFIX = "-images.idx3-ubyte"
 LABELS_SUFFIX = "-labels.idx1-ubyte"
 IMAGES_MAGIC = 2051
 LABELS_MAGIC = 2049
+SET_PATTERN = r"(?:^|/)digits/([^/]+)"
 
 
 def u32(content: str, offset: int) -> Column:
@@ -35,8 +38,9 @@ def u32(content: str, offset: int) -> Column:
     return F.when(F.length(word) == 4, F.conv(F.hex(word), 16, 10).cast("bigint"))
 
 
-def catalog(files: DataFrame) -> DataFrame:
-    """One row per IDX file with kind, pair, set, header words and the first failed check.
+def catalog(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per IDX file with kind, pair, set, header words and the first failed check,
+    and the columns to ``keep``.
 
     kind is 'images' or 'labels' by path suffix (other files are dropped);
     pair is the path before the suffix; set is the path segment after
@@ -46,12 +50,12 @@ def catalog(files: DataFrame) -> DataFrame:
     """
     kind = F.when(F.col("path").endswith(IMAGES_SUFFIX), "images").when(F.col("path").endswith(LABELS_SUFFIX), "labels")
     pair = F.regexp_replace("path", r"-(images\.idx3|labels\.idx1)-ubyte$", "")
-    set_name = F.regexp_extract("path", r"(?:^|/)digits/([^/]+)", 1)
+    set_name = F.regexp_extract("path", SET_PATTERN, 1)
     size = F.length("content").cast("bigint")
     t = files.select(
         "file_id", "path", "modified_at", kind.alias("kind"), pair.alias("pair"), set_name.alias("set"),
         size.alias("size"), u32("content", 0).alias("magic"), u32("content", 4).alias("count"),
-        u32("content", 8).alias("rows"), u32("content", 12).alias("cols"),
+        u32("content", 8).alias("rows"), u32("content", 12).alias("cols"), *keep,
     ).filter(F.col("kind").isNotNull())
     images = F.col("kind") == "images"
     img_ok_len = (F.col("size") >= 16) & (F.col("size") == 16 + F.col("count") * F.col("rows") * F.col("cols"))
@@ -67,38 +71,42 @@ def catalog(files: DataFrame) -> DataFrame:
     ).withColumn("cols", F.when(images, F.col("cols")))
 
 
-def validate_pairs(files: DataFrame) -> DataFrame:
+def pairs(files: DataFrame, *keep: str) -> DataFrame:
     """One row per image/label pair: header counts, validity and the first failing check.
 
     Checks in order: missing_partner, images_magic, labels_magic,
-    images_length, labels_length, count_mismatch.
+    images_length, labels_length, count_mismatch.  Both files meet in one
+    aggregation, so the listing is scanned once; the columns to ``keep`` come
+    along in ``images`` and ``labels``.  Of several files with one path the
+    one with the greatest file_id counts.
     """
-    c = catalog(files)
-    img = c.filter(F.col("kind") == "images").select(
-        "pair", F.col("set").alias("_iset"), F.col("magic").alias("i_magic"), F.col("count").alias("i_count"),
-        F.col("problem").alias("i_problem"), F.lit(True).alias("has_i"),
-    )
-    lab = c.filter(F.col("kind") == "labels").select(
-        "pair", F.col("set").alias("_lset"), F.col("magic").alias("l_magic"), F.col("count").alias("l_count"),
-        F.col("problem").alias("l_problem"), F.lit(True).alias("has_l"),
-    )
-    j = img.join(lab, "pair", "full_outer")
-    both = F.coalesce("has_i", F.lit(False)) & F.coalesce("has_l", F.lit(False))
+    fields = F.struct("magic", "count", "rows", "cols", "problem", *keep)
+
+    def file(kind: str) -> Column:
+        return F.max_by(F.when(F.col("kind") == kind, fields), F.when(F.col("kind") == kind, F.col("file_id"))).alias(kind)
+
+    j = catalog(files, *keep).groupBy("pair").agg(F.max("set").alias("set"), file("images"), file("labels"))
+    i, l = F.col("images.problem"), F.col("labels.problem")
     reason = (
-        F.when(~both, "missing_partner")
-        .when(F.col("i_problem") == "images_magic", "images_magic")
-        .when(F.col("l_problem") == "labels_magic", "labels_magic")
-        .when(F.col("i_problem") == "images_length", "images_length")
-        .when(F.col("l_problem") == "labels_length", "labels_length")
-        .when(F.col("i_count") != F.col("l_count"), "count_mismatch")
+        F.when(F.col("images").isNull() | F.col("labels").isNull(), "missing_partner")
+        .when(i == "images_magic", i)
+        .when(l == "labels_magic", l)
+        .when(i == "images_length", i)
+        .when(l == "labels_length", l)
+        .when(F.col("images.count") != F.col("labels.count"), "count_mismatch")
     )
-    return j.select(
+    return j.withColumn("reason", reason)
+
+
+def validate_pairs(files: DataFrame) -> DataFrame:
+    """Columns pair, set, n_images, n_labels, valid and reason of ``pairs``."""
+    return pairs(files).select(
         "pair",
-        F.coalesce("_iset", "_lset").alias("set"),
-        F.col("i_count").alias("n_images"),
-        F.col("l_count").alias("n_labels"),
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
+        "set",
+        F.col("images.count").alias("n_images"),
+        F.col("labels.count").alias("n_labels"),
+        F.col("reason").isNull().alias("valid"),
+        "reason",
     )
 
 
@@ -128,10 +136,9 @@ def _decode_images_batches(batches):
 
 def decode_images(files: DataFrame) -> DataFrame:
     """Every well-formed images file as rows (file_id, ordinal, rows, cols, pixels int 0..255)."""
-    ok = catalog(files).filter((F.col("kind") == "images") & F.col("problem").isNull()).select(
-        "file_id", F.col("rows").cast("int").alias("rows"), F.col("cols").cast("int").alias("cols")
+    src = catalog(files, "content").filter((F.col("kind") == "images") & F.col("problem").isNull()).select(
+        "file_id", F.col("rows").cast("int").alias("rows"), F.col("cols").cast("int").alias("cols"), "content"
     )
-    src = files.select("file_id", "content").join(ok, "file_id").select("file_id", "rows", "cols", "content")
     return src.mapInArrow(
         _decode_images_batches, "file_id bigint, ordinal bigint, rows int, cols int, pixels array<int>"
     )
@@ -151,8 +158,7 @@ def label_bytes(content: str, header: int) -> Column:
 
 def decode_labels(files: DataFrame) -> DataFrame:
     """Every well-formed labels file as rows (file_id, ordinal, label int)."""
-    ok = catalog(files).filter((F.col("kind") == "labels") & F.col("problem").isNull()).select("file_id")
-    src = files.select("file_id", "content").join(ok, "file_id")
+    src = catalog(files, "content").filter((F.col("kind") == "labels") & F.col("problem").isNull())
     return src.select("file_id", F.posexplode(label_bytes("content", 8)).alias("ordinal", "label")).select(
         "file_id", F.col("ordinal").cast("bigint"), F.col("label").cast("int")
     )
@@ -186,23 +192,40 @@ def _decode_pairs_batches(batches):
                 )
 
 
-def decode_pairs(files: DataFrame) -> DataFrame:
+def valid_pairs(files: DataFrame, sets: Sequence[str] | None = None) -> DataFrame:
+    """Valid pairs with the bytes of both files, of ``sets`` only if given.
+
+    Files of other sets are left out by their path, before any byte is read.
+    """
+    if sets is not None:
+        files = files.filter(F.regexp_extract("path", SET_PATTERN, 1).isin(*sets))
+    return pairs(files, "content").filter(F.col("reason").isNull())
+
+
+def decode_pairs(files: DataFrame, sets: Sequence[str] | None = None) -> DataFrame:
     """Rows (set, pair, ordinal, pixels in [0, 1], label double) of every valid pair."""
-    valid = validate_pairs(files).filter("valid").select("pair")
-    cat = catalog(files).join(valid, "pair").select("file_id", "pair", "set", "kind", "rows", "cols")
-    rows = cat.join(files.select("file_id", "content"), "file_id")
-    img = rows.filter(F.col("kind") == "images").select(
-        "pair", "set", F.col("rows").cast("int").alias("rows"), F.col("cols").cast("int").alias("cols"),
-        F.col("content").alias("images"),
+    both = valid_pairs(files, sets).select(
+        "set", "pair", F.col("images.rows").cast("int").alias("rows"), F.col("images.cols").cast("int").alias("cols"),
+        F.col("images.content").alias("images"), F.col("labels.content").alias("labels"),
     )
-    lab = rows.filter(F.col("kind") == "labels").select("pair", F.col("content").alias("labels"))
-    joined = img.join(lab, "pair").select("set", "pair", "rows", "cols", "images", "labels")
-    return joined.mapInArrow(
+    return both.mapInArrow(
         _decode_pairs_batches, "set string, pair string, ordinal bigint, pixels array<double>, label double"
     )
 
 
+def pair_labels(files: DataFrame) -> DataFrame:
+    """Rows (set, pair, ordinal, label double) of every valid pair, without decoding an image."""
+    labels = catalog(files, "content").filter(F.col("kind") == "labels").select("pair", "set", "content")
+    valid = pairs(files).filter(F.col("reason").isNull()).select("pair")
+    return labels.join(valid, "pair", "left_semi").select(
+        "set", "pair", F.posexplode(label_bytes("content", 8)).alias("ordinal", "label")
+    ).select("set", "pair", F.col("ordinal").cast("bigint"), F.col("label").cast("double"))
+
+
 def widen(images: DataFrame, pixels: str = "pixels", width: int = 784) -> DataFrame:
-    """Give each pixel position its own column ``pixel0`` ... on request."""
+    """Give each pixel position its own column, ``pixel0`` onward.
+
+    Images with fewer than ``width`` pixels have NULL in the last columns.
+    """
     others = [c for c in images.columns if c != pixels]
-    return images.select(*others, *[F.col(pixels)[i].alias(f"pixel{i}") for i in range(width)])
+    return images.select(*others, *[F.get(pixels, F.lit(i)).alias(f"pixel{i}") for i in range(width)])
