@@ -28,6 +28,8 @@ class TabularProfile:
     max_depth: int = 5
     drift_features: tuple[str, ...] = ("Age", "Fare")
     drift_threshold: float = 0.2
+    # (feature, threshold) pairs for features that need one of their own.
+    drift_thresholds: tuple[tuple[str, float], ...] = ()
     model_name: str = "passenger_survival_rf"
     experiment: str = "survival"
     serving_stage: str = "Staging"

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.columns import is_missing, present, utc_ts
+from .prefix import neighbour
 
 def _survived():
     return F.col("Survived") == 1
@@ -228,24 +229,41 @@ def validate_passengers(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, good
 
 
+def _training_rows(passengers: DataFrame, batches: DataFrame) -> DataFrame:
+    """What a passenger's training row can be: (PassengerId, arrived_at, batch_id, row).
+
+    Baseline rows have no arrival and come before any labelled batch row.
+    """
+    row = F.struct(*schemas.PASSENGER_COLUMNS).alias("row")
+    none = [F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(None).cast("bigint").alias("batch_id")]
+    labelled = batches.filter(F.col("Survived").isNotNull())
+    return passengers.select("PassengerId", *none, row).unionByName(labelled.select("PassengerId", "arrived_at", "batch_id", row))
+
+
 def merge_labelled_batches(passengers: DataFrame, batches: DataFrame) -> DataFrame:
     """Upsert labelled batch rows into the passenger table, one row per passenger.
 
     Baseline rows rank below any batch row; among batch rows the latest
-    arrived_at, then the greatest batch_id wins.  One shuffle on
-    PassengerId with ``max_by`` over a rank struct keeps every group to a
-    single running value.
+    arrived_at, then the greatest batch_id, then the greatest values win.  One
+    shuffle on PassengerId with ``max_by`` over a rank struct keeps every group
+    to a single running value.
     """
-    cols = schemas.PASSENGER_COLUMNS
-    base = passengers.select(
-        *cols, F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(0).alias("src"),
-    )
-    new = batches.filter(F.col("Survived").isNotNull()).select(
-        *cols, "arrived_at", "batch_id", F.lit(1).alias("src")
-    )
-    rank = F.struct("src", "arrived_at", "batch_id")
-    kept = base.unionByName(new).groupBy("PassengerId").agg(
-        F.max_by(F.struct(*[c for c in cols if c != "PassengerId"]), rank).alias("r")
+    rows = _training_rows(passengers, batches)
+    return rows.groupBy("PassengerId").agg(F.max_by("row", F.struct("arrived_at", "batch_id", "row")).alias("row")).select("row.*")
+
+
+def training_table_history(passengers: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every state of each passenger's training row, with the time it held.
+
+    A labelled batch row replaces the state before it when it arrives, unless
+    it is equal in all columns (NULL equals NULL, NaN equals NaN); of several
+    at one instant the one that ``merge_labelled_batches`` would keep counts.
+    ``valid_from`` is NULL for baseline rows and ``valid_to`` for present ones,
+    so the table as of t holds the states with valid_from <= t < valid_to.
+    """
+    rows = _training_rows(passengers, batches).groupBy("PassengerId", "arrived_at").agg(
+        F.max_by("row", F.struct("batch_id", "row")).alias("row")
     )
-    return kept.select("PassengerId", *[F.col(f"r.{c}").alias(c) for c in cols if c != "PassengerId"])
+    changes = neighbour(rows, ["PassengerId"], ["arrived_at"], "row", "before").filter(~F.col("row").eqNullSafe(F.col("before")))
+    states = neighbour(changes.drop("before"), ["PassengerId"], ["arrived_at"], "arrived_at", "valid_to", ahead=True)
+    return states.select("row.*", F.col("arrived_at").alias("valid_from"), "valid_to")

@@ -60,20 +60,25 @@ def running_total(
     return joined.withColumn(out, value).drop("_kst_local", "_kst_off", _B)
 
 
-def next_in_order(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Add ``out``: the next greater-or-equal row's ``column`` in a global order
-    (NULL for the last row), without an unpartitioned window over the data.
+def neighbour(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ahead: bool = False
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row before this one (or after, if ``ahead``) with the same ``keys``.
 
-    The last row of a range takes the first value of the following range from
-    a table with one row per range.
+    NULL for the first (last) row of a key.  Rows meet inside ranges; at the
+    edge of a range the value comes from a table with one row per range and
+    key, so that not even a key with most of the rows is sorted in one task.
     """
-    b = in_ranges(df, [column])
-    local = b.withColumn(out, F.lead(column).over(Window.partitionBy(_B).orderBy(column)))
-    firsts = b.groupBy(_B).agg(F.min(column).alias("_kst_first"))
-    after = Window.orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
-    following = firsts.select(_B, F.min("_kst_first").over(after).alias("_kst_next"))
-    return (
-        local.join(F.broadcast(following), _B)
-        .withColumn(out, F.coalesce(F.col(out), F.col("_kst_next")))
-        .drop(_B, "_kst_next")
-    )
+    b = in_ranges(df, [*keys, *order])
+    move, pick = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    inside = Window.partitionBy(*keys, _B).orderBy(*order)
+    local = b.withColumn("_kst_near", move(F.struct(value)).over(inside))
+    ends = b.groupBy(*keys, _B).agg(pick(F.struct(value), F.struct(*order)).alias("_kst_end"))
+    across = move("_kst_end").over(Window.partitionBy(*keys).orderBy(_B))
+    found = local.join(ends.select(*keys, _B, across.alias("_kst_far")), [*keys, _B])
+    return found.withColumn(out, F.coalesce("_kst_near", "_kst_far")[value]).drop(_B, "_kst_near", "_kst_far")
+
+
+def next_in_order(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``: the next greater-or-equal row's ``column`` in a global order (NULL for the last row)."""
+    return neighbour(df, (), [column], column, out, ahead=True)

@@ -8,12 +8,14 @@ directory and return the table read back from there.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.columns import utc_ts
 from ..operators import passengers as P
 from ..operators import prepare as prep
 from ..operators import sampling
@@ -21,6 +23,7 @@ from ..operators.metrics import exact_auc
 from ..sources import files
 from ..workspace import fresh_dir, read_table
 
+log = logging.getLogger(__name__)
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # summaries below; the tests compare each job with its statement.
@@ -247,6 +250,15 @@ def merge_labelled_batches(spark: SparkSession, folder: str, out: str | None = N
     return spark.read.schema(schemas.PASSENGER).parquet(out)
 
 
+def training_table_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every state that each passenger's training row has had."""
+    history = P.training_table_history(_passengers(spark, folder), _batches(spark, folder))
+    out = out or os.path.join(fresh_dir(spark, "training"), "passengers_history")
+    files.write_parquet(history, out)
+    back = spark.read.schema(history.schema).parquet(out)
+    return back.select(*schemas.PASSENGER_COLUMNS, utc_ts("valid_from").alias("valid_from"), utc_ts("valid_to").alias("valid_to"))
+
+
 def fare_survival_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact AUC of the filled Fare as a survival score."""
     return exact_auc(prepared_passengers(spark, folder), "Fare", "Survived")
@@ -262,11 +274,18 @@ def split_passengers(
 def split_train_validation(
     spark: SparkSession, folder: str, fraction: float = 0.8, seed: int = 42, out: str | None = None
 ) -> DataFrame:
-    """Split prepared passengers and write both sides; returns both sides read back."""
+    """Split prepared passengers and write both sides; returns both sides read back.
+
+    The row counts of the sides are logged and written beside them.
+    """
     out = out or fresh_dir(spark, "split")
     split = split_passengers(spark, folder, fraction, seed)
     files.write_parquet(split, os.path.join(out, "sides"), partition_by=["split"])
     back = spark.read.parquet(os.path.join(out, "sides"))
+    sizes = back.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")).collect()
+    files.write_json(spark.createDataFrame(sizes, "split string, n_rows bigint").coalesce(1), os.path.join(out, "sizes"))
+    for side, n in sizes:
+        log.info("split %s n_rows=%s", side, n)
     return back.select(*schemas.PREPARED_COLUMNS, "split")
 
 

@@ -27,16 +27,16 @@ from ..operators import sampling
 from ..sources import files
 from ..sources.store import ModelStore
 from ..streaming.runner import read_or_empty
-from ..workspace import fresh_dir, read_table, stable_dir, table_version
+from ..workspace import fresh_dir, read_table, stable_dir, stored, table_version
 from . import digit_jobs, drift_jobs, model_jobs, tabular
 
 PROFILE = TabularProfile()
 
 
 def registered_versions(spark: SparkSession, folder: str, store: ModelStore) -> DataFrame:
-    """Model versions over the given run table and the store's own runs."""
+    """Model versions over the given run and stage tables and the store's own."""
     runs = read_table(spark, folder, "model_runs").unionByName(store.runs())
-    return R.model_versions(runs, read_table(spark, folder, "stage_assignments"))
+    return R.model_versions(runs, read_table(spark, folder, "stage_assignments").unionByName(store.stages()))
 
 
 def version_of(spark: SparkSession, folder: str, store: ModelStore, run_id: str) -> int | None:
@@ -49,9 +49,11 @@ def _batch_drifted(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return bool(drift.drift_verdict(report).first()["drifted"])
 
 
-def _retrain(spark: SparkSession, folder: str, store: ModelStore) -> tuple[str, float | None]:
-    """Prepare, split, train, evaluate and register one forest on the passengers."""
-    train, val = model_jobs.split_sides(spark, folder)
+def _retrain(
+    spark: SparkSession, folder: str, store: ModelStore, sides: tuple[DataFrame, DataFrame] | None = None
+) -> tuple[str, float | None]:
+    """Train, evaluate and register one forest on the passengers, prepared and split unless ``sides`` are given."""
+    train, val = sides or model_jobs.split_sides(spark, folder)
     source = table_version(spark, folder, "passengers")
     run = model_jobs.train_forest_run(spark, train, val, store, source).first()
     model_jobs.evaluate_forest_run(spark, store, run["run_id"], val, fresh_dir(spark, "evaluation"))
@@ -77,7 +79,8 @@ def drift_retrain_sequence(spark: SparkSession, folder: str, store: ModelStore |
     """Replay batches by first arrival; retrain and register after each drifted one.
 
     All verdicts come from one distributed plan (one row per batch); the
-    replay then runs one training job per drifted batch, in order.
+    replay then runs one training job per drifted batch, in order.  The
+    passengers are prepared and split once.
     """
     store = store or model_jobs.default_store(spark)
     verdicts = (
@@ -86,11 +89,12 @@ def drift_retrain_sequence(spark: SparkSession, folder: str, store: ModelStore |
         .select("batch_id", "drifted")
         .collect()
     )
+    sides = model_jobs.split_sides(spark, folder) if any(v["drifted"] for v in verdicts) else None
     out = []
     for v in verdicts:
         run_id = version = None
         if v["drifted"]:
-            run_id, _ = _retrain(spark, folder, store)
+            run_id, _ = _retrain(spark, folder, store, sides)
             version = version_of(spark, folder, store, run_id)
         out.append((v["batch_id"], bool(v["drifted"]), bool(v["drifted"]), run_id, version))
     return spark.createDataFrame(
@@ -98,19 +102,25 @@ def drift_retrain_sequence(spark: SparkSession, folder: str, store: ModelStore |
     )
 
 
+def train_on_merged(
+    spark: SparkSession, folder: str, store: ModelStore, profile: TabularProfile = PROFILE
+) -> tuple[Row, int, DataFrame]:
+    """Train and register a forest on the passengers merged with labelled batch rows.
+
+    Returns the run's summary, the rows of the merged table and the validation side.
+    """
+    merged = tabular.merge_labelled_batches(spark, folder)
+    prepared = prep.prepare_passengers(merged)
+    sides = stored(sampling.train_val_split(prepared, profile.key, profile.train_fraction, profile.seed), "sides")
+    train, val = (sides.filter(F.col("split") == s).select(*schemas.PREPARED_COLUMNS) for s in ("train", "validation"))
+    run = model_jobs.train_forest_run(spark, train, val, store, f"{folder}+labelled_batches", profile).first()
+    return run, merged.count(), val
+
+
 def retrain_with_labelled_batches(spark: SparkSession, folder: str, store: ModelStore | None = None) -> DataFrame:
     """Train and evaluate a forest on the passengers merged with labelled batch rows."""
     store = store or model_jobs.default_store(spark)
-    merged = tabular.merge_labelled_batches(spark, folder)
-    n_rows = merged.count()
-    prepared = prep.prepare_passengers(merged)
-    split = sampling.train_val_split(prepared, PROFILE.key, PROFILE.train_fraction, PROFILE.seed)
-    sides = os.path.join(fresh_dir(spark, "split"), "sides")
-    files.write_parquet(split, sides, partition_by=["split"])
-    back = spark.read.parquet(sides)
-    train = back.filter(F.col("split") == "train").select(*schemas.PREPARED_COLUMNS)
-    val = back.filter(F.col("split") == "validation").select(*schemas.PREPARED_COLUMNS)
-    run = model_jobs.train_forest_run(spark, train, val, store, f"{folder}+labelled_batches").first()
+    run, n_rows, val = train_on_merged(spark, folder, store)
     model_jobs.evaluate_forest_run(spark, store, run["run_id"], val, fresh_dir(spark, "evaluation"))
     version = version_of(spark, folder, store, run["run_id"])
     return spark.createDataFrame(

@@ -9,6 +9,7 @@ Layout under the root, all on shared storage:
 - ``runs``: an append-only Parquet table of run records in the run-table
   schema.  Each training run that finishes with a model name is the next
   version of that model.
+- ``stages``: an append-only table of the store's own stage assignments.
 
 Paths recorded in run rows are relative to the root, so a store can be
 moved or mounted elsewhere.
@@ -17,6 +18,7 @@ moved or mounted elsewhere.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +84,17 @@ class ModelStore:
             return self.spark.createDataFrame([], schemas.MODEL_RUN)
         return self.spark.read.schema(schemas.MODEL_RUN).parquet(self.path("runs"))
 
+    def append_stage(self, run_id: str, stage: str, at: datetime, by: str) -> None:
+        """Put the run's model version in a stage from ``at`` on."""
+        row = self.spark.createDataFrame([(run_id, stage, at, by)], schemas.STAGE_ASSIGNMENT)
+        files.write_parquet(row, self.path("stages"), mode="append")
+
+    def stages(self) -> DataFrame:
+        """The store's stage assignments (empty when none was written)."""
+        if not self.exists("stages"):
+            return self.spark.createDataFrame([], schemas.STAGE_ASSIGNMENT)
+        return self.spark.read.schema(schemas.STAGE_ASSIGNMENT).parquet(self.path("stages"))
+
     def write_artifact(self, df: DataFrame, relative: str) -> str:
         """Write a small artifact table as one JSON Lines file."""
         files.write_json(df.coalesce(1), self.path(relative))
