@@ -120,7 +120,7 @@ def write_shards(
     slim = docs.select(F.spark_partition_id().alias("split"), F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pack = encoder(ranks), pa.Codec("zstd", compression_level=3).compress
+        encode, pack = encoder(ranks), pa.Codec("zstd", compression_level=6).compress
         stride, held, ids, done = length * encode.width, bytearray(), [], 0
         for batch in batches:
             rows = []
