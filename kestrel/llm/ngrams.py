@@ -32,11 +32,18 @@ def letter_grams(text: str | None, shortest: int, longest: int, bits: int) -> np
 def counted_grams(text: str | None, shortest: int, longest: int, bits: int, often: int) -> np.ndarray:
     """The numbers of ``letter_grams``, and for each n-gram that occurs at least
     ``often`` times also its number plus 2**bits."""
-    times = np.zeros(1 << bits, np.int32)
-    for numbers in _numbers(text, shortest, longest, bits):
-        np.add.at(times, numbers, 1)
-    seen = np.flatnonzero(times).astype(np.int32)
-    return np.concatenate([seen, seen[times[seen] >= often] + (1 << bits)])
+    parts = [n.astype(np.int32) for n in _numbers(text, shortest, longest, bits)] if len(text or "") < _CHUNK else []
+    if parts:
+        numbers = np.sort(np.concatenate(parts))
+        starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+        seen, times = numbers[starts], np.diff(np.append(starts, len(numbers)))
+    else:  # a long text is counted part by part in a table of all numbers
+        table = np.zeros(1 << bits, np.int64)
+        for numbers in _numbers(text, shortest, longest, bits):
+            table += np.bincount(numbers, minlength=1 << bits)
+        seen = np.flatnonzero(table).astype(np.int32)
+        times = table[seen]
+    return np.concatenate([seen, seen[times >= often] + (1 << bits)])
 
 
 def _numbers(text: str | None, shortest: int, longest: int, bits: int) -> Iterator[np.ndarray]:
