@@ -298,16 +298,14 @@ def staging_steps(
     )
 
 
-def version_asof(
-    events: DataFrame, ts: str, steps: DataFrame, out: str = "version", broadcast_limit: int = 1_000_000
-) -> DataFrame:
+def version_asof(events: DataFrame, ts: str, steps: DataFrame, out: str = "version") -> DataFrame:
     """Attach the step-function value in force at each event's ``ts``.
 
     Closed steps are cut into day buckets and equi-joined on the day, then
     filtered to step_from <= ts < step_to (steps are disjoint, so each event
     matches at most one).  The open last step applies from its start on.
-    The bucketed step table is broadcast only when it has at most
-    ``broadcast_limit`` rows; otherwise the join shuffles on the day.
+    Whether the bucketed step table is broadcast is left to adaptive execution,
+    which knows its size by then.
     """
     closed = steps.filter(F.col("step_to").isNotNull())
     day = F.expr("sequence(to_date(step_from), to_date(step_to))")
@@ -315,8 +313,6 @@ def version_asof(
         F.col("step_from").alias("_f"), F.col("step_to").alias("_t"), F.col("version").alias("_v"),
         F.explode(day).alias("_d"),
     )
-    if sb.count() <= broadcast_limit:
-        sb = F.broadcast(sb)
     # The open step is one row; its start and value become literals.
     last = steps.filter(F.col("step_to").isNull()).select("step_from", "version").first()
     ev = events.withColumn("_d", F.to_date(ts))

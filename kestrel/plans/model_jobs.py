@@ -26,7 +26,7 @@ from ..operators import requests as Q
 from ..sources import files
 from ..sources import picture as picture_io
 from ..sources.store import ModelStore
-from ..workspace import fresh_dir, read_table, stable_dir, table_version
+from ..workspace import fresh_dir, read_table, stable_dir, stored, table_version
 from . import tabular
 
 PROFILE = TabularProfile()
@@ -260,8 +260,12 @@ def _age_mean(spark: SparkSession, folder: str) -> DataFrame:
 def score_requests_with(
     spark: SparkSession, requests: DataFrame, age_mean: DataFrame, model: PipelineModel, version: int, quarantine: str
 ) -> DataFrame:
-    """Parse, deduplicate, quarantine invalid payloads, fill and score requests."""
-    parsed = Q.parse_requests(Q.deduplicate_requests(requests, ("payload",)), ("request_id", "received_at"))
+    """Parse, deduplicate, quarantine invalid payloads, fill and score requests.
+
+    The parsed fields are written first, so that both the quarantine and the
+    scores read them instead of the payloads.
+    """
+    parsed = stored(Q.parse_requests(Q.deduplicate_requests(requests, ("payload",)), ("request_id", "received_at")), "parsed-requests")
     files.write_parquet(parsed.filter(~F.col("valid")).select("request_id", "received_at", "reason"), quarantine)
     valid = parsed.filter("valid")
     filled = prep.fill_category(prep.impute_mean(valid, "Age", age_mean), "Embarked", PROFILE.embarked_fill)
