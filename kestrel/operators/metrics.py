@@ -74,3 +74,21 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
+
+
+def quality_by_group(scored: DataFrame, columns: Sequence[str], label: str, score: str = "p1", prediction: str = "prediction") -> DataFrame:
+    """Accuracy, calibration and exact AUC for each value of each column, and for all rows.
+
+    One row per (feature, value); a NULL value is a group of its own.
+    """
+    whole = F.struct(F.lit("all").alias("feature"), F.lit("all").alias("value"))
+    own = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns]
+    rows = scored.select(F.explode(F.array(whole, *own)).alias("of"), label, score, prediction)
+    shares = rows.groupBy("of").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col(label) == 1).cast("double")).alias("survived_share"),
+        F.avg(score).alias("mean_probability"),
+        F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"),
+    )
+    auc = exact_auc(rows, score, label, ["of"]).select("of", "auc")
+    return shares.join(auc, "of", "left").select("of.*", "n", "survived_share", "mean_probability", "accuracy", "auc")

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.columns import is_missing, present, utc_ts
-from .prefix import neighbour
+from ..workspace import stored
+from .prefix import neighbour, running_total
+
 
 def _survived():
     return F.col("Survived") == 1
@@ -267,3 +269,58 @@ def training_table_history(passengers: DataFrame, batches: DataFrame) -> DataFra
     changes = neighbour(rows, ["PassengerId"], ["arrived_at"], "row", "before").filter(~F.col("row").eqNullSafe(F.col("before")))
     states = neighbour(changes.drop("before"), ["PassengerId"], ["arrived_at"], "arrived_at", "valid_to", ahead=True)
     return states.select("row.*", F.col("arrived_at").alias("valid_from"), "valid_to")
+
+
+def training_data_per_version(passengers: DataFrame, batches: DataFrame, versions: DataFrame) -> DataFrame:
+    """Size of the merged training table at each version's ``as_of``, and what changed since the version before.
+
+    ``versions`` has version (1, 2, ...), run_id and as_of.  The as_of times cut
+    time into segments, and all counts come from the distinct passengers of each
+    segment: a labelled batch row had arrived by a version's as_of exactly when
+    its segment is below the version's.  A version compared with its predecessor
+    reads only the segments between the two.
+    """
+    arrived = batches.filter(F.col("Survived").isNotNull() & F.col("arrived_at").isNotNull()).select(
+        "PassengerId", F.col("arrived_at").alias("t"), F.lit(None).cast("int").alias("version"), F.lit(0).alias("cut")
+    ).distinct()
+    cuts = versions.select(F.lit(None).cast("bigint").alias("PassengerId"), F.col("as_of").alias("t"), "version", F.lit(1).alias("cut"))
+    placed = stored(running_total(arrived.unionByName(cuts), (), ["t", "cut"], "cut", "segment"), "segments")
+    seen = placed.filter("cut = 0").select("PassengerId", "segment").distinct()
+    at = placed.filter("cut = 1").select("version", "segment")
+
+    known = passengers.select(F.col("PassengerId").alias("known")).distinct()
+    first = seen.groupBy("PassengerId").agg(F.min("segment").alias("segment"))
+    fresh = first.join(known.withColumn("old", F.lit(True)), F.col("PassengerId").eqNullSafe(F.col("known")), "left")
+    grown = fresh.groupBy("segment").agg(F.count(F.lit(1)).alias("from_batches"), F.count_if(F.col("old").isNull()).alias("new"))
+    kinds = ("from_batches", "new")
+
+    def one_row_per_kind(df: DataFrame, version: str, after: int, **counts) -> DataFrame:
+        entries = F.array(*(F.struct(F.lit(kind).alias("kind"), counts[kind].alias("n")) for kind in kinds))
+        return df.select("segment", F.expr(version).alias("version"), F.lit(after).alias("after"), F.inline(entries))
+
+    nothing = F.lit(0).cast("bigint")
+    steps = one_row_per_kind(grown, "cast(null as int)", 1, from_batches=F.col("from_batches"), new=F.col("new"))
+    reads = one_row_per_kind(at, "version", 0, from_batches=nothing, new=nothing)
+    totals = running_total(steps.unionByName(reads), ["kind"], ["segment", "after"], "n", "total")
+    sizes = totals.filter("after = 0").groupBy("version").agg(*(F.max(F.when(F.col("kind") == k, F.col("total"))).alias(k) for k in kinds))
+
+    before = at.select((F.col("version") + 1).alias("version"), F.col("segment").alias("previous"))
+    between = at.join(before, "version").filter("segment <> previous").select(
+        "version", F.explode(F.sequence(F.least("segment", "previous"), F.greatest("segment", "previous") - 1)).alias("segment")
+    )
+    changed = between.join(seen, "segment").select("version", "PassengerId").distinct().groupBy("version").agg(F.count(F.lit(1)).alias("changed"))
+    base = known.agg(F.count(F.lit(1))).scalar()
+    return versions.join(sizes, "version").join(changed, "version", "left").select(
+        "version", "run_id", "as_of", (F.col("new") + base).alias("n_passengers"), F.col("from_batches").alias("n_from_batches"),
+        F.when(F.col("version") > 1, F.coalesce("changed", F.lit(0))).alias("n_changed"),
+    )
+
+
+def passengers_without_label(passengers: DataFrame, batches: DataFrame) -> DataFrame:
+    """The latest batch row of each passenger who has no label in any table.
+
+    Latest is by arrived_at, then batch_id, then the greatest values.
+    """
+    row = F.struct("arrived_at", "batch_id", *schemas.PASSENGER_COLUMNS)
+    latest = batches.filter(F.col("PassengerId").isNotNull()).groupBy("PassengerId").agg(F.max(row).alias("row"), F.count("Survived").alias("labels"))
+    return latest.filter("labels = 0").join(passengers.select("PassengerId"), "PassengerId", "left_anti").select("row.*")

@@ -8,6 +8,7 @@ rather than re-decoding bytes.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ImageProfile
+from ..functions.columns import keyed_index
 from ..operators import metrics as M
 from ..operators import models as ML
 from ..operators import registry as R
@@ -210,3 +212,33 @@ def score_digit_images(spark: SparkSession, folder: str, store: ModelStore | Non
     return ML.score(model, incoming, pixels="pixels").select(
         "pair", "ordinal", "prediction", F.lit(version).cast("int").alias("model_version")
     )
+
+
+def suspect_digit_labels(spark: SparkSession, folder: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Training images whose label a classifier that never saw them contradicts."""
+    train = prepare_digit_images(spark, folder).filter(F.col("set") == PROFILE.train_set)
+    return contradicted_labels(train, folds, seed)
+
+
+def contradicted_labels(images: DataFrame, folds: int = 3, seed: int = 42, profile: ImageProfile = PROFILE) -> DataFrame:
+    """Images scored by a classifier of the other folds that predicts another digit.
+
+    Folds depend on (pair, ordinal) and the seed only.  A digit that the other
+    folds lack has probability 0; where they are empty there is no classifier,
+    and nothing is listed.
+    """
+    placed = images.withColumn("fold", keyed_index(f"fold:{seed}", folds, "pair", "ordinal"))
+    found = []
+    for held in range(folds):
+        others = placed.filter(F.col("fold") != held)
+        digits = [r["label"] for r in others.select(F.col(profile.label).alias("label")).distinct().collect()]
+        if digits:
+            scored = ML.score(ML.fit_digit_classifier(others, profile), placed.filter(F.col("fold") == held), pixels="pixels")
+            chance = lambda of: F.when(F.col(of).isin(digits), vector_to_array("probability")[F.col(of).cast("int")]).otherwise(0.0)
+            wrong = scored.filter(F.col("prediction") != F.col(profile.label))
+            found.append(wrong.select(
+                "pair", "ordinal", F.col(profile.label).alias("label"), F.col("prediction").alias("predicted"),
+                chance(profile.label).alias("p_label"), chance("prediction").alias("p_predicted"),
+            ))
+    empty = images.sparkSession.createDataFrame([], "pair string, ordinal bigint, label double, predicted double, p_label double, p_predicted double")
+    return reduce(DataFrame.unionByName, found, empty)

@@ -23,6 +23,7 @@ from ..operators import models as ML
 from ..operators import prepare as prep
 from ..operators import registry as R
 from ..operators import requests as Q
+from ..operators import sampling
 from ..sources import files
 from ..sources import picture as picture_io
 from ..sources.store import ModelStore
@@ -44,6 +45,14 @@ def split_sides(spark: SparkSession, folder: str, profile: TabularProfile = PROF
     return both.filter(F.col("split") == "train").select(*cols), both.filter(F.col("split") == "validation").select(*cols)
 
 
+def sides_of(passengers: DataFrame, profile: TabularProfile = PROFILE) -> tuple[DataFrame, DataFrame]:
+    """Prepare a passenger table, write its keyed split and return (train, validation)."""
+    split = sampling.train_val_split(prep.prepare_passengers(passengers), profile.key, profile.train_fraction, profile.seed)
+    sides = stored(split, "sides")
+    train, validation = (sides.filter(F.col("split") == s).select(*schemas.PREPARED_COLUMNS) for s in ("train", "validation"))
+    return train, validation
+
+
 def _auc_of(scored: DataFrame, label: str) -> float | None:
     return M.exact_auc(scored, "p1", label).first()["auc"]
 

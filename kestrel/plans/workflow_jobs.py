@@ -27,7 +27,7 @@ from ..operators import sampling
 from ..sources import files
 from ..sources.store import ModelStore
 from ..streaming.runner import read_or_empty
-from ..workspace import fresh_dir, read_table, stable_dir, stored, table_version
+from ..workspace import fresh_dir, read_table, stable_dir, table_version
 from . import digit_jobs, drift_jobs, model_jobs, tabular
 
 PROFILE = TabularProfile()
@@ -110,9 +110,7 @@ def train_on_merged(
     Returns the run's summary, the rows of the merged table and the validation side.
     """
     merged = tabular.merge_labelled_batches(spark, folder)
-    prepared = prep.prepare_passengers(merged)
-    sides = stored(sampling.train_val_split(prepared, profile.key, profile.train_fraction, profile.seed), "sides")
-    train, val = (sides.filter(F.col("split") == s).select(*schemas.PREPARED_COLUMNS) for s in ("train", "validation"))
+    train, val = model_jobs.sides_of(merged, profile)
     run = model_jobs.train_forest_run(spark, train, val, store, f"{folder}+labelled_batches", profile).first()
     return run, merged.count(), val
 
