@@ -87,11 +87,6 @@ def clip_lower(c, low: float = 0.0) -> Column:
     return F.when(c < F.lit(low), F.lit(low)).otherwise(c)
 
 
-def normalize_pixels(pixels) -> Column:
-    """Map an array of unsigned bytes to doubles in [0, 1]."""
-    return F.transform(_col(pixels), lambda x: x.cast("double") / F.lit(255.0))
-
-
 def utc_ts(c) -> Column:
     """A stored wall-clock UTC time as a TIMESTAMP column."""
     return _col(c).cast("timestamp")

@@ -141,11 +141,6 @@ def run_outcomes_weekly(runs: DataFrame) -> DataFrame:
     )
 
 
-def _int_param(m: Column, key: str) -> Column:
-    v = m[key]
-    return F.when(v.rlike(r"^[+-]?[0-9]+$"), F.expr("try_cast(v as int)")).otherwise(F.lit(None))
-
-
 def training_params_table(runs: DataFrame) -> DataFrame:
     """Training runs with model, numTrees, maxDepth, maxIter as typed columns and metrics."""
     t = runs.filter(F.col("run_name").startswith("train_")).select(
