@@ -106,3 +106,13 @@ def test_only_labels_that_come_later_count(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(model_jobs, "score_staged_requests", lambda *_: scored)
     got = [tuple(r) for r in selection_jobs.live_accuracy_daily(spark, str(tmp_path)).sort("day").collect()]
     assert got == [(dt.date(2026, 3, 1), 3, 2, 0.5), (dt.date(2026, 3, 2), 1, 0, None)]
+
+
+def test_scored_requests_are_not_joined_through_the_driver(spark, tmp_path, monkeypatch):
+    for name in ("score_requests", "passenger_batches"):
+        spark.createDataFrame([], schemas.TABLE_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scored = spark.createDataFrame([], "request_id long, prediction double, model_version int")
+    monkeypatch.setattr(model_jobs, "score_staged_requests", lambda *_: scored)
+    for job in (selection_jobs.live_accuracy_daily, workflow_jobs.prediction_rates_daily):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
