@@ -127,6 +127,16 @@ def test_batches_split_by_a_stop_equal_one_run(spark, tmp_path, tiny):
     assert sorted(r["PassengerId"] for r in last.collect()) == [1, 3, 4]
 
 
+def test_files_do_not_grow_with_the_number_of_batches(spark, tmp_path):
+    parts, out = str(tmp_path / "parts"), tmp_path / "out"
+    spark.createDataFrame([], schemas.PASSENGER).write.parquet(table(parts, "passengers"))
+    deliver(spark, parts, "passenger_batches", [passenger(b, 0, p, 20.0) for b in range(60) for p in range(3)])
+    assert stream_jobs.ingest_passenger_batches(spark, parts, str(out / "a"), final=True).count() == 180
+    assert stream_jobs.drift_monitor_stream(spark, parts, str(out / "b"), final=True).count() == 120
+    for name in ("a/staged", "a/clean", "b/staged"):
+        assert 0 < len(list((out / name).rglob("*.parquet"))) < 20
+
+
 def test_windows_split_by_a_stop_equal_one_run(spark, tmp_path):
     """Request 1 is delivered three times; its earliest delivery, with a bad payload, counts."""
     parts, out = str(tmp_path / "parts"), str(tmp_path / "out")
