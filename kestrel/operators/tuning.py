@@ -23,8 +23,8 @@ def cross_validate(
     """One row per (trees, depth) of ``grid``: its AUC on each fold, their mean, and which is best.
 
     All rows of a passenger share a fold, and the same seed gives the same
-    folds on any layout.  ``parallel`` forests are fitted at a time; the AUCs
-    of all of them come from one pass over their scores.  A fold with one
+    folds on any layout.  Up to ``parallel`` forests are fitted at a time, fewer
+    on a large table; the AUCs of all of them come from one pass over their scores.  A fold with one
     class only has no AUC and is left out of the mean.  ``best`` is the
     greatest mean, ties going to fewer trees and then to less depth.
     """
@@ -37,7 +37,7 @@ def cross_validate(
         own = ML.score(model, placed.filter(F.col("fold") == held))
         return own.select(F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), "fold", "p1", F.col(profile.label).alias("label"))
 
-    with ThreadPool(parallel) as pool:
+    with ThreadPool(ML.forests_at_once(placed.count(), parallel)) as pool:
         scored = pool.map(scores, [(point, held) for point in grid for held in range(folds)], chunksize=1)
     auc = exact_auc(reduce(DataFrame.unionByName, scored), "p1", "label", ["num_trees", "max_depth", "fold"])
     by_fold = F.map_from_entries(F.collect_list(F.struct("fold", F.col("auc"))))

@@ -57,6 +57,12 @@ def test_only_a_drifted_batch_retrains(spark, folder, tmp_path):
     assert {r["run_name"] for r in store.runs().collect()} == {"train_forest", "evaluate_forest"}
 
 
+def test_large_tables_are_fitted_one_at_a_time_and_keep_node_ids(spark, tiny):
+    assert [tuning.ML.forests_at_once(n, 4) for n in (0, 1000, 4_000_000, 50_000_000)] == [4, 4, 2, 1]
+    model = tuning.ML.fit_survival_forest(model_jobs.split_sides(spark, tiny)[0], SMALL)
+    assert tuning.ML.forest_of(model).getCacheNodeIds()
+
+
 def test_validation_rows_do_not_change_the_fill(spark, folder, tmp_path):
     store = ModelStore(spark, str(tmp_path / "store"))
     metrics = {r["metric"]: r["value"] for r in selection_jobs.evaluate_with_training_mean(spark, folder, store).collect()}
