@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import threading
 from dataclasses import replace
 
 import pytest
@@ -57,6 +58,25 @@ def test_only_a_drifted_batch_retrains(spark, folder, tmp_path):
     assert {r["run_name"] for r in store.runs().collect()} == {"train_forest", "evaluate_forest"}
 
 
+def test_replayed_retrainings_run_together_and_are_numbered_in_order(spark, folder, tmp_path, monkeypatch):
+    again = read_table(spark, folder, "passenger_batches").filter("batch_id = 2").withColumn("batch_id", F.lit(3).cast("long"))
+    again.write.mode("append").parquet(f"{folder}/passenger_batches.parquet")
+    both, fit = threading.Barrier(2, timeout=60), workflow_jobs.ML.fit_survival_forest
+
+    def fit_with_the_other(train, profile):
+        both.wait()
+        return fit(train, profile)
+
+    monkeypatch.setattr(workflow_jobs.ML, "fit_survival_forest", fit_with_the_other)
+    store = ModelStore(spark, str(tmp_path / "store"))
+    got = workflow_jobs.drift_retrain_sequence(spark, folder, store).sort("batch_id").collect()
+    assert [(r["batch_id"], r["retrained"], r["version"]) for r in got] == [(1, False, None), (2, True, 1), (3, True, 2)]
+    runs = store.runs().collect()
+    assert sorted(r["run_name"] for r in runs) == ["evaluate_forest"] * 2 + ["train_forest"] * 2
+    assert {r["parent_run_id"] for r in runs} == {None, got[1]["run_id"], got[2]["run_id"]}
+    assert all(store.exists(store.model_path(r["run_id"])) for r in got[1:])
+
+
 def test_large_tables_are_fitted_one_at_a_time_and_keep_node_ids(spark, tiny):
     assert [tuning.ML.forests_at_once(n, 4) for n in (0, 1000, 4_000_000, 50_000_000)] == [4, 4, 2, 1]
     model = tuning.ML.fit_survival_forest(model_jobs.split_sides(spark, tiny)[0], SMALL)
