op10_near_copies: list the byte index after the shuffle, not before it

Symptom: op10_near_copies wrote and read 335 MB of shuffle data for 0.51 GB of documents, nearly all of it for the index that finds similar fingerprints.
Evidence: Each fingerprint was sent out under all 70 choices of four of its eight bytes: 16.5 million rows and 311 MB in one exchange.
Fix: Choices that share three bytes now travel together. A fingerprint is sent 23 times, without its index key, and listed under all 70 choices where it arrives, so the same fingerprints are compared.
Effect: at 0.6 GB of input CPU 370 -> 392 s, shuffle 0.52 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 1900 -> 1798 s, shuffle 5.28 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.19 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 293 -> 293 MB; with hot keys, at 0.6 GB of input CPU 293 -> 364 s, shuffle 0.42 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -54,36 +54,61 @@ def links(prints: DataFrame, max_distance: int = 4, block: int = 20_000) -> Data
     Two fingerprints that differ in d bits agree in at least 8 - d of their 8
     bytes.  An inverted index over every choice of 8 - d byte positions
     therefore brings together exactly the pairs with that many shared
-    positional bytes; their bits are then compared.  Within an index entry
-    only enough links to connect its members are returned, not every pair.
+    positional bytes; their bits are then compared.  A fingerprint is sent
+    to a task once for several choices that have all but one byte in common, and
+    listed under each of them only there.  Within an index entry only enough links
+    to connect its members are returned, not every pair.
     Entries of more than ``block`` fingerprints are compared in pairs of
     blocks, each a task of its own.
     """
     shared = 8 - max_distance
     if not 1 <= shared <= 8:
         raise ValueError("the byte index needs a distance between 0 and 7 bits")
-    masks = [int.from_bytes(bytes(255 if i in kept else 0 for i in range(8)), "little", signed=True) for kept in combinations(range(8), shared)]
-    entries = prints.select("fingerprint").distinct().select(
-        "fingerprint",
-        F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("mask", "bytes"),
-    )
-    found = stored(_compare(entries, ["mask", "bytes"], max_distance, block), "simhash-links")
+    choices = _choices(shared)
+    masks = F.create_map(*(c for part, whole in choices.items() for c in (F.lit(part), F.array(*map(F.lit, whole)))))
+
+    def entries(parts: DataFrame) -> DataFrame:
+        each = parts.select("fingerprint", F.explode(masks[F.col("part")]).alias("mask"))
+        return each.withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    parts = prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*map(F.lit, choices))).alias("part"))
+    count = partitions(prints.sparkSession)
+    spread = parts.repartition(count, "part", F.col("fingerprint").bitwiseAND(F.col("part")))
+    found = stored(_compare(entries(spread), ["mask", "bytes"], max_distance, block), "simhash-links")
     long_entries = found.filter("b is null").select("mask", F.col("a").alias("bytes"), "size")
     result = found.filter("b is not null").select("a", "b")
     if not long_entries.isEmpty():
-        count = F.ceil(F.col("size") / (block // 2)).cast("int")
-        own = F.pmod(F.xxhash64("fingerprint"), count)
-        blocks = entries.join(long_entries, ["mask", "bytes"]).withColumn("own", own).withColumn(
-            "other", F.explode(F.sequence(F.lit(0), count - 1))
+        pieces = F.ceil(F.col("size") / (block // 2)).cast("int")
+        own = F.pmod(F.xxhash64("fingerprint"), pieces)
+        blocks = entries(parts).join(long_entries, ["mask", "bytes"]).withColumn("own", own).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), pieces - 1))
         ).select("mask", "bytes", "fingerprint", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"))
-        rest = _compare(blocks, ["mask", "bytes", "lo", "hi"], max_distance, None)
+        keys = ["mask", "bytes", "lo", "hi"]
+        rest = _compare(blocks.repartition(count, *keys), keys, max_distance, None)
         result = result.union(rest.select("a", "b"))
     return result.distinct()
 
 
-def _compare(entries: DataFrame, keys: list[str], max_distance: int, block: int | None) -> DataFrame:
-    """Connect the fingerprints of each entry; name entries longer than ``block``
-    by a row with their mask, bytes (as ``a``) and size instead."""
+def _choices(shared: int) -> dict[int, list[int]]:
+    """Masks of every choice of ``shared`` of the 8 bytes, each listed once, under the
+    mask of a part that it contains.  Parts are one byte smaller and cover many choices."""
+    left = list(combinations(range(8), shared))
+    parts = list(combinations(range(8), max(shared - 1, 1)))
+    found = {}
+    while left:
+        part = max(parts, key=lambda p: sum(set(p) <= set(kept) for kept in left))
+        found[_mask(part)] = [_mask(kept) for kept in left if set(part) <= set(kept)]
+        left = [kept for kept in left if not set(part) <= set(kept)]
+    return found
+
+
+def _mask(kept: tuple[int, ...]) -> int:
+    return int.from_bytes(bytes(255 if i in kept else 0 for i in range(8)), "little", signed=True)
+
+
+def _compare(spread: DataFrame, keys: list[str], max_distance: int, block: int | None) -> DataFrame:
+    """Connect the fingerprints of each entry, whose rows are in one partition; name entries
+    longer than ``block`` by a row with their mask, bytes (as ``a``) and size instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -100,8 +125,7 @@ def _compare(entries: DataFrame, keys: list[str], max_distance: int, block: int
     def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
         return [batch[k].to_numpy(zero_copy_only=False) for k in [*keys, "fingerprint"]]
 
-    spread = entries.repartition(partitions(entries.sparkSession), *keys).sortWithinPartitions(*keys)
-    return spread.select(*keys, "fingerprint").mapInArrow(run, "mask int, a long, b long, size long")
+    return spread.sortWithinPartitions(*keys).select(*keys, "fingerprint").mapInArrow(run, "mask long, a long, b long, size long")
 
 
 def _starts(keys: list[np.ndarray]) -> np.ndarray:
@@ -131,7 +155,7 @@ def _links(columns: list[np.ndarray], starts: np.ndarray, max_distance: int, blo
     none = [None] * len(a)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(none + mask, pa.int32()),
+            pa.array(none + mask, pa.int64()),
             pa.array([*a.tolist(), *long_a], pa.int64()),
             pa.array([*b.tolist(), *([None] * len(long_a))], pa.int64()),
             pa.array(none + size, pa.int64()),

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import xxhash
 from pyspark.sql import functions as F
@@ -59,6 +61,25 @@ def test_links_connect_exactly_what_brute_force_connects(spark):
         assert brute_components(links) == brute_components(near)
 
 
+def test_index_entries_travel_in_few_parts():
+    for shared in range(1, 9):
+        choices = simhash._choices(shared)
+        listed = [whole for under in choices.values() for whole in under]
+        assert len(listed) == len(set(listed)) == math.comb(8, shared)
+        assert all(part & whole == part for part, under in choices.items() for whole in under)
+    assert 3 * len(simhash._choices(4)) <= 70
+
+
+def test_links_at_other_distances(spark):
+    rng = np.random.default_rng(3)
+    prints = [0, -1, *(int(x) for x in rng.integers(-(2**63), 2**63 - 1, 40))]
+    prints += [x ^ int(sum(1 << int(b) for b in rng.choice(63, n, replace=False))) for x in prints for n in (1, 2, 7)]
+    df = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
+    for distance in (0, 1, 7):
+        near = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if a != b and ((a ^ b) % (1 << 64)).bit_count() <= distance]
+        assert brute_components([tuple(r) for r in simhash.links(df, distance).collect()]) == brute_components(near)
+
+
 def test_near_copies_of_odd_rows(spark):
     long = " ".join(f"w{i % 997}" for i in range(60_000))
     rows = [(3, "a b c d e f", 1), (1, "A  b c d e f", 2), (4, None, 3), (2, "", 4), (9, long, 5), (8, long, 6), (8, long, 6), (5, "other words are here now", 7)]
