training_table_history: bring each passenger's rows together once

Symptom: training_table_history wrote 232 MB and read 309 MB of shuffle data for 0.01 GB of passenger tables.
Evidence: Whole rows were shuffled to pick the last one of each instant, and then, for each of two neighbour look-ups, once into ranges and again inside them; 11 exchanges and 2 sort-merge joins.
Fix: Rows are dealt out by passenger once, and the states are worked out there with one sort. Only passengers with more than a task's even share of the rows, found by counting ids first, still go through ranges.
Effect: at 1 GB of input CPU 378 -> 235 s, shuffle 2.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.30 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 185 -> 75 MB; at 6 GB of input CPU 1052 -> 529 s, shuffle 13.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 1.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 349 -> 232 s, shuffle 2.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.30 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 185 -> 75 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.columns import is_missing, present, utc_ts
 from ..workspace import stored
-from .prefix import neighbour, running_total
+from .prefix import crowded_keys, neighbour, running_total
 
 
 def _survived():
@@ -262,12 +262,24 @@ def training_table_history(passengers: DataFrame, batches: DataFrame) -> DataFra
     at one instant the one that ``merge_labelled_batches`` would keep counts.
     ``valid_from`` is NULL for baseline rows and ``valid_to`` for present ones,
     so the table as of t holds the states with valid_from <= t < valid_to.
+    Rows without a PassengerId have no history.
+
+    All rows of a passenger are brought together once; only passengers with more
+    rows than one task should take are spread over several.
     """
-    rows = _training_rows(passengers, batches).groupBy("PassengerId", "arrived_at").agg(
-        F.max_by("row", F.struct("batch_id", "row")).alias("row")
-    )
-    changes = neighbour(rows, ["PassengerId"], ["arrived_at"], "row", "before").filter(~F.col("row").eqNullSafe(F.col("before")))
-    states = neighbour(changes.drop("before"), ["PassengerId"], ["arrived_at"], "arrived_at", "valid_to", ahead=True)
+    rows = _training_rows(passengers, batches).filter(F.col("PassengerId").isNotNull())
+    crowded = crowded_keys(rows, "PassengerId")
+    if not crowded:
+        return _states(rows.repartition("PassengerId"), whole_keys=True)
+    apart = F.col("PassengerId").isin(crowded)
+    return _states(rows.filter(~apart).repartition("PassengerId"), whole_keys=True).union(_states(rows.filter(apart), whole_keys=False))
+
+
+def _states(rows: DataFrame, whole_keys: bool) -> DataFrame:
+    """The states that training rows go through, with valid_from and valid_to."""
+    last = rows.groupBy("PassengerId", "arrived_at").agg(F.max(F.struct("batch_id", "row"))["row"].alias("row"))
+    changes = neighbour(last, ["PassengerId"], ["arrived_at"], "row", "before", whole_keys=whole_keys).filter(~F.col("row").eqNullSafe(F.col("before")))
+    states = neighbour(changes.drop("before"), ["PassengerId"], ["arrived_at"], "arrived_at", "valid_to", ahead=True, whole_keys=whole_keys)
     return states.select("row.*", F.col("arrived_at").alias("valid_from"), "valid_to")
 
 

@@ -27,6 +27,16 @@ def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return stored(df.repartitionByRange(*order).withColumn(_B, F.spark_partition_id()), "ranges")
 
 
+def crowded_keys(df: DataFrame, key: str, least: int = 10_000) -> list:
+    """Values of ``key`` with more rows than an even share of one shuffle partition.
+
+    There are at most as many as partitions.  Keys of up to ``least`` rows never count.
+    """
+    share = df.count() / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [row[key] for row in sizes.filter(F.col("n") > max(share, least)).collect()]
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -61,16 +71,20 @@ def running_total(
 
 
 def neighbour(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ahead: bool = False
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, ahead: bool = False, whole_keys: bool = False
 ) -> DataFrame:
     """Add ``out``: ``value`` of the row before this one (or after, if ``ahead``) with the same ``keys``.
 
     NULL for the first (last) row of a key.  Rows meet inside ranges; at the
     edge of a range the value comes from a table with one row per range and
     key, so that not even a key with most of the rows is sorted in one task.
+    ``whole_keys`` is for tables without ``crowded_keys``: each key is sorted
+    in one piece, which needs no ranges and no join.
     """
-    b = in_ranges(df, [*keys, *order])
     move, pick = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    if whole_keys:
+        return df.withColumn(out, move(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    b = in_ranges(df, [*keys, *order])
     inside = Window.partitionBy(*keys, _B).orderBy(*order)
     local = b.withColumn("_kst_near", move(F.struct(value)).over(inside))
     ends = b.groupBy(*keys, _B).agg(pick(F.struct(value), F.struct(*order)).alias("_kst_end"))

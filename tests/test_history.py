@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+from functools import partial
 
 from kestrel import schemas
+from kestrel.operators import passengers as P
 from kestrel.operators.passengers import merge_labelled_batches, training_table_history
-from kestrel.operators.prefix import neighbour
+from kestrel.operators.prefix import crowded_keys, neighbour
 
 START = dt.datetime(2026, 3, 1)
 
@@ -47,6 +49,30 @@ def test_history_equals_a_replay(spark):
     assert present == {key(r) for r in merge_labelled_batches(passengers, batches).collect()}
 
 
+def test_history_is_the_same_when_a_crowded_passenger_is_spread(spark, monkeypatch):
+    rnd = random.Random(5)
+    base = [passenger(i, 0, 20.0) for i in [*range(30), 3, None]]
+    new = [(rnd.randrange(6), START + dt.timedelta(hours=rnd.randrange(200)), *passenger(rnd.choice([7, rnd.randrange(40)]), rnd.choice([0, 1, None]), rnd.choice([None, 20.0, 30.0]))) for _ in range(400)]
+    new += [(1, None, *passenger(7, 1, 50.0)), (2, None, *passenger(8, 1, 51.0)), (1, START, *passenger(None, 1, 52.0))]
+    passengers = spark.createDataFrame(base, schemas.PASSENGER)
+    batches = spark.createDataFrame(new, schemas.BATCH)
+    whole = training_table_history(passengers, batches).collect()
+    assert crowded_keys(batches, "PassengerId") == []
+    assert crowded_keys(batches, "PassengerId", least=10) == [7]
+    monkeypatch.setattr(P, "crowded_keys", partial(crowded_keys, least=10))
+    spread = training_table_history(passengers, batches).collect()
+    assert len(spread) == len(whole) and set(spread) == set(whole)
+    # A row that arrived at no known time replaces the baseline row; one without a PassengerId is left out.
+    assert {r["PassengerId"]: r["Age"] for r in whole if r["valid_from"] is None and r["PassengerId"] in (7, 8, None)} == {7: 50.0, 8: 51.0}
+
+
+def test_history_moves_each_row_once(spark):
+    passengers = spark.createDataFrame([passenger(1, 0, 20.0)], schemas.PASSENGER)
+    batches = spark.createDataFrame([(1, START, *passenger(1, 1, 20.0))], schemas.BATCH)
+    plan = training_table_history(passengers, batches)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_neighbours_meet_across_ranges(spark):
     rows = [(k, i, f"{k}{i}") for k in "ab" for i in range(200)] + [("c", 1, None), ("c", 2, "x")]
     df = spark.createDataFrame(rows, "k string, i int, v string")
